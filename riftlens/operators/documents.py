@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riftlens.schemas import HEADER_FIELDS, PARTICIPANT_FIELDS, TEAM_FIELDS
+from riftlens.session import shared_root
 from riftlens.sources.responses import accepted, body_digest
 
 OBJ = T.MapType(T.StringType(), T.StringType())
@@ -68,8 +69,9 @@ def _reason() -> Column:
         missing_field = missing_field | ~(_has("info", name) | _has("meta", name))
     ranked = F.col("queueId") == RANKED_SOLO
     bad_count = F.coalesce(F.size("parts") != TEAM_SIZE, F.lit(True))
+    # A nested object is kept as its JSON text, so an object value starts with '{'.
     no_challenges = F.exists(
-        "parts", lambda p: F.from_json(p["challenges"], OBJ).isNull())
+        "parts", lambda p: F.coalesce(~F.startswith(p["challenges"], F.lit("{")), F.lit(True)))
     bad_bans = (F.coalesce(F.size("teams") != 2, F.lit(True))
                 | F.exists("teams", lambda t: F.coalesce(F.size(t["bans"]) != BANS_PER_TEAM,
                                                          F.lit(True))))
@@ -82,11 +84,35 @@ def _reason() -> Column:
             .when(ranked & bad_bans, F.lit("team_bans")))
 
 
-def checked_documents(responses: DataFrame) -> DataFrame:
-    """Parsed documents with ``reason`` (NULL when the document is valid)."""
+def document_checks(responses: DataFrame) -> DataFrame:
+    """Parsed documents with ``reason`` (NULL when valid); lazy, usable on streams too.
+
+    Filtering on ``reason`` directly would let the optimizer copy the parse
+    into the filter once per field it reads; batch callers use
+    :func:`checked_documents`, which materializes the checks first.
+    """
     return parse_documents(responses).withColumn("reason", _reason())
 
 
+def checked_documents(responses: DataFrame) -> DataFrame:
+    """Every accepted match document parsed and checked once, without its body.
+
+    Columns: key, fetched_at, _digest, reason, matchId, participants (joined
+    with ','), the twelve typed header fields, parts and teams.  The result
+    is checkpointed to the shared folder, so the parse runs once however many
+    steps read it, and lineage stays short.
+    """
+    shared_root(responses.sparkSession)
+    meta_parts = F.from_json(F.col("meta")["participants"], T.ArrayType(T.StringType()))
+    header = [_header_value(n).try_cast(t).alias(n) for n, t in HEADER_FIELDS]
+    checks = document_checks(responses)
+    return checks.select(
+        "key", "fetched_at", "_digest", "reason",
+        F.col("meta")["matchId"].alias("matchId"),
+        F.array_join(meta_parts, ",").alias("participants"), *header, "parts",
+        "teams").checkpoint()
+
+
 def validate_match_documents(responses: DataFrame) -> DataFrame:
     """One row per invalid accepted match response: key, fetch time and the first failed check."""
     bad = checked_documents(responses).where(F.col("reason").isNotNull())
@@ -95,9 +121,13 @@ def validate_match_documents(responses: DataFrame) -> DataFrame:
 
 def quarantine(responses: DataFrame) -> DataFrame:
     """Invalid documents whole, with the reason, for the quarantine table."""
-    bad = checked_documents(responses).where(F.col("reason").isNotNull())
-    return (bad.select("key", "fetched_at", "_digest", "body", "reason")
-            .dropDuplicates(["key", "fetched_at", "_digest"]).drop("_digest"))
+    bad = (checked_documents(responses).where(F.col("reason").isNotNull())
+           .select("key", "fetched_at", "_digest", "reason").distinct())
+    raw = accepted(responses, "match").select("key", "fetched_at", "body",
+                                              body_digest().alias("_digest"))
+    return (raw.join(bad, ["key", "fetched_at", "_digest"])
+            .dropDuplicates(["key", "fetched_at", "_digest"])
+            .select("key", "fetched_at", "body", "reason"))
 
 
 def chosen_documents(responses: DataFrame) -> DataFrame:
@@ -107,14 +137,9 @@ def chosen_documents(responses: DataFrame) -> DataFrame:
     the twelve header fields), ``queueId``, the participant objects and the
     teams.  The choice aggregates only (id, fetch time, digest); bodies are
     compared only for the rare ids with several distinct bodies at the
-    earliest time, and are dropped before the documents are shuffled.
+    earliest time, read back from the raw rows.
     """
-    valid = checked_documents(responses).where(F.col("reason").isNull())
-    meta_parts = F.from_json(F.col("meta")["participants"], T.ArrayType(T.StringType()))
-    header = [_header_value(n).try_cast(t).alias(n) for n, t in HEADER_FIELDS]
-    slim = valid.select(
-        F.col("meta")["matchId"].alias("matchId"), "fetched_at", "_digest", "body",
-        F.array_join(meta_parts, ",").alias("participants"), *header, "parts", "teams")
+    slim = checked_documents(responses).where(F.col("reason").isNull()).drop("reason", "key")
     narrow = slim.select("matchId", "fetched_at", "_digest")
     first = narrow.groupBy("matchId").agg(F.min("fetched_at").alias("fetched_at"))
     cands = narrow.join(first, ["matchId", "fetched_at"]).distinct()
@@ -122,11 +147,15 @@ def chosen_documents(responses: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"), F.min("_digest").alias("_digest"))
     single = per.where(F.col("_n") == 1).select("matchId", "fetched_at", "_digest")
     tied = per.where(F.col("_n") > 1).select("matchId", "fetched_at")
-    tie_pick = (slim.select("matchId", "fetched_at", "body", "_digest")
-                .join(tied, ["matchId", "fetched_at"])
+    # A valid document's key is its match id, so tied bodies are read from the raw rows.
+    tie_bodies = (accepted(responses, "match")
+                  .select(F.col("key").alias("matchId"), "fetched_at", "body",
+                          body_digest().alias("_digest"))
+                  .join(tied, ["matchId", "fetched_at"]))
+    tie_pick = (tie_bodies.join(cands, ["matchId", "fetched_at", "_digest"], "left_semi")
                 .groupBy("matchId", "fetched_at").agg(F.min_by("_digest", "body").alias("_digest")))
     winners = single.unionByName(tie_pick)
-    return (slim.drop("body").join(winners, ["matchId", "fetched_at", "_digest"], "left_semi")
+    return (slim.join(winners, ["matchId", "fetched_at", "_digest"], "left_semi")
             .dropDuplicates(["matchId"]))
 
 

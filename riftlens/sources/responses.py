@@ -20,8 +20,24 @@ LONG_MAX = 9_223_372_036_854_775_807
 
 
 def accepted(responses: DataFrame, kind: str) -> DataFrame:
-    """Responses of ``kind`` with status 200."""
-    return responses.where((F.col("kind") == kind) & (F.col("status") == OK))
+    """Responses of ``kind`` with status 200, spread over the cluster for parsing."""
+    return spread(responses.where((F.col("kind") == kind) & (F.col("status") == OK)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` split over at least as many partitions as the cluster has cores.
+
+    Landed responses often arrive as a few large files; parsing their bodies
+    is the expensive step, so a scan with fewer partitions than cores is
+    spread round-robin first.  A scan that already has enough partitions (any
+    large landing) is left alone, so nothing is shuffled at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def body_digest(body: str | Column = "body") -> Column:

@@ -111,13 +111,17 @@ def roster_stream_ingest(store: TableStore, stream: DataFrame,
 
 def hourly_match_counts_stream(store: TableStore, stream: DataFrame,
                                available_now: bool = True) -> StreamingQuery:
-    """Running per-match state: game-start hour, queue and first landing of each valid match."""
-    docs = documents.checked_documents(stream).where(F.col("reason").isNull())
+    """Running per-match state: game-start hour, queue and first landing of each match.
+
+    Validity is kept as a grouping column rather than filtered on, so the
+    document parse is evaluated once per row; the rollup counts valid ones.
+    """
+    docs = documents.document_checks(stream)
     rows = docs.select(
         F.col("meta")["matchId"].alias("matchId"),
         epoch_ms_hour(F.col("info")["gameCreation"].try_cast("bigint")).alias("window_start"),
-        F.col("queueId"), "fetched_at")
-    state = rows.groupBy("matchId", "window_start", "queueId").agg(
+        F.col("queueId"), F.col("reason").isNull().alias("valid"), "fetched_at")
+    state = rows.groupBy("matchId", "window_start", "queueId", "valid").agg(
         F.min("fetched_at").alias("first_fetched_at"))
     return run_to_end(state, store, "hourly_match_counts", changelog(store, "match_windows_log"),
                       "update", available_now)
@@ -125,8 +129,8 @@ def hourly_match_counts_stream(store: TableStore, stream: DataFrame,
 
 def hourly_match_counts(store: TableStore) -> DataFrame:
     """Distinct matches per game-start hour and queue; each match counted once."""
-    per = latest(store, "match_windows_log", ["matchId", "window_start", "queueId"])
-    one = per.groupBy("matchId").agg(F.min_by(F.struct("window_start", "queueId"),
+    per = latest(store, "match_windows_log", ["matchId", "window_start", "queueId", "valid"])
+    one = per.where(F.col("valid")).groupBy("matchId").agg(F.min_by(F.struct("window_start", "queueId"),
                                               F.struct("first_fetched_at", "window_start",
                                                        "queueId")).alias("w"))
     return (one.groupBy(F.col("w.window_start").alias("window_start"),
