@@ -51,7 +51,7 @@ def in_roster(rows: DataFrame, roster_df: DataFrame, roster_size: int | None) ->
     """
     if roster_size is not None and roster_size <= BROADCAST_ROSTER_LIMIT:
         roster_df = F.broadcast(roster_df)
-    return rows.join(roster_df, "puuid", "left_semi")
+    return rows.join(roster_df, "puuid", "left_semi").select(*rows.columns)
 
 
 def cohort(participants: DataFrame, profiles: DataFrame,
