@@ -113,15 +113,21 @@ def checked_documents(responses: DataFrame) -> DataFrame:
         "teams").checkpoint()
 
 
-def validate_match_documents(responses: DataFrame) -> DataFrame:
-    """One row per invalid accepted match response: key, fetch time and the first failed check."""
-    bad = checked_documents(responses).where(F.col("reason").isNotNull())
+def validate_match_documents(responses: DataFrame,
+                             checked: DataFrame | None = None) -> DataFrame:
+    """One row per invalid accepted match response: key, fetch time and the first failed check.
+
+    ``checked`` may pass the result of :func:`checked_documents` already computed.
+    """
+    checked = checked_documents(responses) if checked is None else checked
+    bad = checked.where(F.col("reason").isNotNull())
     return bad.select("key", "fetched_at", "reason").distinct()
 
 
-def quarantine(responses: DataFrame) -> DataFrame:
+def quarantine(responses: DataFrame, checked: DataFrame | None = None) -> DataFrame:
     """Invalid documents whole, with the reason, for the quarantine table."""
-    bad = (checked_documents(responses).where(F.col("reason").isNotNull())
+    checked = checked_documents(responses) if checked is None else checked
+    bad = (checked.where(F.col("reason").isNotNull())
            .select("key", "fetched_at", "_digest", "reason").distinct())
     raw = accepted(responses, "match").select("key", "fetched_at", "body",
                                               body_digest().alias("_digest"))
@@ -130,7 +136,7 @@ def quarantine(responses: DataFrame) -> DataFrame:
             .select("key", "fetched_at", "body", "reason"))
 
 
-def chosen_documents(responses: DataFrame) -> DataFrame:
+def chosen_documents(responses: DataFrame, checked: DataFrame | None = None) -> DataFrame:
     """One valid document per match id: the earliest fetched, ties by the smallest body.
 
     The result carries the typed header (``matchId``, ``participants`` and
@@ -139,7 +145,8 @@ def chosen_documents(responses: DataFrame) -> DataFrame:
     compared only for the rare ids with several distinct bodies at the
     earliest time, read back from the raw rows.
     """
-    slim = checked_documents(responses).where(F.col("reason").isNull()).drop("reason", "key")
+    checked = checked_documents(responses) if checked is None else checked
+    slim = checked.where(F.col("reason").isNull()).drop("reason", "key")
     narrow = slim.select("matchId", "fetched_at", "_digest")
     first = narrow.groupBy("matchId").agg(F.min("fetched_at").alias("fetched_at"))
     cands = narrow.join(first, ["matchId", "fetched_at"]).distinct()

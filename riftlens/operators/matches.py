@@ -130,27 +130,44 @@ def player_sessions(participants: DataFrame, match_result: DataFrame,
     """Each player's games grouped into sessions split by breaks longer than ``gap_ms``.
 
     A game opens a session when it starts more than ``gap_ms`` after the
-    latest end of the games before it.  The running maximum and the session
-    numbering are windows over one player's games, ordered by start.
+    latest end of all the player's earlier games.  This runs in two levels so
+    that no player's whole history is sorted in one task: sessions are first
+    formed within each (player, UTC day); then, per player, those day-level
+    sessions are merged in start order, a day-level session joining its
+    predecessor unless it starts more than ``gap_ms`` after the latest end of
+    all earlier ones.  Both levels apply the same rule, so the result equals
+    one pass over all games; the second level sees one row per day-level
+    session, a number bounded by the days played rather than the games.
     """
     games = with_header(participants, match_result, ["championId", "win"],
                         ["gameCreation", "gameDuration"])
     games = games.select("puuid", "matchId", "championId", "win",
                          F.col("gameCreation").alias("start"),
-                         (F.col("gameCreation") + F.col("gameDuration") * 1000).alias("end"))
-    w = Window.partitionBy("puuid").orderBy("start", "matchId")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    flagged = games.withColumn(
-        "_new", F.coalesce(F.col("start") > F.max("end").over(before) + F.lit(gap_ms),
-                           F.lit(True)).cast("int"))
-    numbered = flagged.withColumn("_session", F.sum("_new").over(
-        w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("puuid", "_session").agg(
+                         (F.col("gameCreation") + F.col("gameDuration") * 1000).alias("end"),
+                         epoch_ms_date("gameCreation").alias("_day"))
+    local = _sessionize(games, ["puuid", "_day"], "_local", gap_ms)
+    spans = local.groupBy("puuid", "_day", "_local").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"),
+        F.min_by("matchId", F.struct("start", "matchId")).alias("matchId"))
+    merged = _sessionize(spans, ["puuid"], "_session", gap_ms).select(
+        "puuid", "_day", "_local", "_session")
+    tagged = local.join(merged, ["puuid", "_day", "_local"])
+    return tagged.groupBy("puuid", "_session").agg(
         F.min("start").alias("session_start"), F.max("end").alias("session_end"),
         F.count(F.lit(1)).alias("games"), F.count_if(F.col("win")).alias("wins"),
         F.count_distinct("championId").alias("champions")).drop("_session")
 
 
+def _sessionize(rows: DataFrame, by: list[str], name: str, gap_ms: int) -> DataFrame:
+    """Number rows within ``by`` into sessions by start order and the running latest end."""
+    w = Window.partitionBy(*by).orderBy("start", "matchId")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    opened = F.coalesce(F.col("start") > F.max("end").over(before) + F.lit(gap_ms), F.lit(True))
+    flagged = rows.withColumn("_new", opened.cast("int"))
+    return flagged.withColumn(name, F.sum("_new").over(
+        w.rowsBetween(Window.unboundedPreceding, 0))).drop("_new")
+
+
 def patch_rows(participants: DataFrame, match_result: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct participant rows of stored matches with the header's patch."""
     rows = with_header(participants, match_result, columns, ["gameVersion"])

@@ -18,43 +18,67 @@ from pyspark.sql import functions as F
 
 from riftlens.operators.matches import distinct_rows
 
-ROUNDS = 30
+ROUNDS = 20
 STEP = 1.0
 L2 = 0.01
 
 
 def team_games(participants: DataFrame) -> DataFrame:
-    """(matchId, teamId, puuid, won) for matches with exactly two teams."""
+    """(matchId, puuid, side, won) for matches with exactly two teams.
+
+    ``side`` is +1 for the team with the lower team id and -1 for the other,
+    so each round needs only one aggregation per match.
+    """
     rows = distinct_rows(participants, ["teamId", "win"])
-    teams = rows.groupBy("matchId").agg(F.count_distinct("teamId").alias("_teams"))
-    return (rows.join(teams.where(F.col("_teams") == 2), "matchId", "left_semi")
-            .select("matchId", "teamId", "puuid", F.col("win").cast("double").alias("won")))
+    teams = rows.groupBy("matchId").agg(F.count_distinct("teamId").alias("_teams"),
+                                        F.min("teamId").alias("_first"))
+    two = rows.join(teams.where(F.col("_teams") == 2), "matchId")
+    return two.select("matchId", "puuid",
+                      F.when(F.col("teamId") == F.col("_first"), 1.0).otherwise(-1.0).alias("side"),
+                      F.col("win").cast("double").alias("won"))
+
+
+def _match_errors(games: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per match: first team's result minus its predicted chance under ``ratings``."""
+    rated = games.join(ratings, "puuid")
+    per = rated.groupBy("matchId").agg(
+        F.avg(F.when(F.col("side") > 0, F.col("rating"))).alias("a"),
+        F.avg(F.when(F.col("side") < 0, F.col("rating"))).alias("b"),
+        F.max(F.when(F.col("side") > 0, F.col("won"))).alias("y"))
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.col("a") - F.col("b"))))
+    return per.select("matchId", p.alias("p"), (F.col("y") - p).alias("err"))
+
+
+CHECKPOINT_EVERY = 5
 
 
 def fit_ratings(games: DataFrame, rounds: int = ROUNDS, step: float = STEP,
                 l2: float = L2) -> DataFrame:
-    """(puuid, rating) after ``rounds`` gradient steps from all-zero ratings."""
+    """(puuid, rating) after ``rounds`` gradient steps from all-zero ratings.
+
+    A player's gradient is the mean, over their games, of their side's
+    result minus its predicted chance.  Ratings are cached every round and
+    checkpointed to the shared folder every few rounds.
+    """
     games = games.persist()
     ratings = games.select("puuid").distinct().withColumn("rating", F.lit(0.0)).checkpoint()
-    for _ in range(rounds):
-        rated = games.join(ratings, "puuid")
-        strength = rated.groupBy("matchId", "teamId").agg(
-            F.avg("rating").alias("s"), F.max("won").alias("won"))
-        total = strength.groupBy("matchId").agg(F.sum("s").alias("_sum"))
-        # Strength gap to the other team: own - (sum of both - own).
-        gaps = strength.join(total, "matchId").select(
-            "matchId", "teamId", "won",
-            (F.col("s") - (F.col("_sum") - F.col("s"))).alias("gap"))
-        err = gaps.select("matchId", "teamId",
-                          (F.col("won") - F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("gap"))))
-                          .alias("e"))
-        grads = (games.join(err, ["matchId", "teamId"]).groupBy("puuid")
-                 .agg(F.avg("e").alias("g")))
+    cached = []
+    for i in range(rounds):
+        err = _match_errors(games, ratings)
+        grads = (games.join(err, "matchId").groupBy("puuid")
+                 .agg(F.avg(F.col("side") * F.col("err")).alias("g")))
         ratings = (ratings.join(grads, "puuid", "left")
                    .select("puuid", (F.col("rating") * F.lit(1.0 - step * l2)
                                      + F.lit(step) * F.coalesce(F.col("g"), F.lit(0.0)))
-                           .alias("rating"))
-                   .checkpoint())
+                           .alias("rating")))
+        if (i + 1) % CHECKPOINT_EVERY == 0:
+            ratings = ratings.checkpoint()
+            for c in cached:
+                c.unpersist()
+            cached = []
+        else:
+            ratings = ratings.persist()
+            cached.append(ratings)
     games.unpersist()
     return ratings
 
@@ -69,11 +93,7 @@ def player_skill_ratings(participants: DataFrame, rounds: int = ROUNDS) -> DataF
 
 
 def predicted_win_rate(participants: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Per match team: the fitted chance of winning and the actual result."""
+    """Per match: the first team's fitted chance of winning and its actual result."""
     games = team_games(participants)
-    strength = games.join(ratings, "puuid").groupBy("matchId", "teamId").agg(
-        F.avg("rating").alias("s"), F.max("won").alias("won"))
-    total = strength.groupBy("matchId").agg(F.sum("s").alias("_sum"))
-    return strength.join(total, "matchId").select(
-        "matchId", "teamId", "won",
-        (F.lit(1.0) / (F.lit(1.0) + F.exp(-(2 * F.col("s") - F.col("_sum"))))).alias("p_win"))
+    err = _match_errors(games, ratings)
+    return err.select("matchId", F.col("p").alias("p_win"), (F.col("err") + F.col("p")).alias("won"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riftlens.operators import collection, documents
+from riftlens.plans.jobs import open_store, quarantine_documents
 from riftlens.sources import responses as resp
 from riftlens.sources import tables
 
@@ -36,7 +37,11 @@ def seen_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_match_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return documents.validate_match_documents(tables.responses(spark, folder))
+    """Invalid accepted match responses with reasons; the documents go whole to quarantine."""
+    responses = tables.responses(spark, folder)
+    checked = documents.checked_documents(responses)
+    quarantine_documents(open_store(spark, folder, "validate_match_documents"), responses, checked)
+    return documents.validate_match_documents(responses, checked)
 
 
 def match_header(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,8 +32,7 @@ STORED_TABLES = ["summoners", "summoners_puuid", "match_result", "match_by_summo
 def open_store(spark: SparkSession, folder: str, label: str) -> TableStore:
     """A new store in a fresh run folder, with the stored tables of ``folder`` attached."""
     store = TableStore(spark, run_folder(spark, label))
-    for name in STORED_TABLES:
-        store.attach(name, tables.table_path(folder, name))
+    store.attach_all({name: tables.table_path(folder, name) for name in STORED_TABLES})
     return store
 
 
@@ -69,10 +68,15 @@ def daily_roster_refresh(store: TableStore, responses: DataFrame,
     published player directory.
     """
     append_ladder(store, responses)
-    store.replace("ladder_snapshot", roster.ladder_snapshot(stored(store, "summoners"),
-                                                            roster_size))
-    profiles = upsert_profiles(store, responses)
-    return store.replace("player_directory", roster.player_directory(profiles, roster_size))
+    batch = merge.profile_batch(resp.player_profiles(responses))
+    merged = merge.upsert_profiles(stored(store, "summoners_puuid"), batch).persist()
+    # The profiles and both published snapshots become visible in one commit.
+    written = store.replace_all({
+        "summoners_puuid": merged,
+        "ladder_snapshot": roster.ladder_snapshot(stored(store, "summoners"), roster_size),
+        "player_directory": roster.player_directory(merged, roster_size)})
+    merged.unpersist()
+    return written["player_directory"]
 
 
 # Hourly match ingest ----------------------------------------------------------------
@@ -92,9 +96,10 @@ def insert_match_headers(store: TableStore, docs: DataFrame) -> DataFrame:
     return store.append("match_result", added.select(*MATCH_RESULT.fieldNames()), MATCH_RESULT)
 
 
-def quarantine_documents(store: TableStore, responses: DataFrame) -> DataFrame:
+def quarantine_documents(store: TableStore, responses: DataFrame,
+                         checked: DataFrame | None = None) -> DataFrame:
     """Append invalid documents, whole and with the reason, to the quarantine table."""
-    bad = documents.quarantine(responses)
+    bad = documents.quarantine(responses, checked)
     if store.has("quarantine"):
         bad = bad.join(store.read("quarantine").select("key", "fetched_at"),
                        ["key", "fetched_at"], "left_anti")
@@ -107,8 +112,10 @@ def hourly_match_ingest(store: TableStore, responses: DataFrame) -> DataFrame:
     Invalid documents go to the quarantine table.  Returns the header rows
     added by this run.
     """
-    quarantine_documents(store, responses)
-    docs = documents.chosen_documents(responses)
+    checked = documents.checked_documents(responses)
+    quarantine_documents(store, responses, checked)
+    # Both inserts read the chosen documents: materialize the choice once.
+    docs = documents.chosen_documents(responses, checked).checkpoint()
     insert_participants(store, docs)
     return insert_match_headers(store, docs)
 
@@ -116,19 +123,19 @@ def hourly_match_ingest(store: TableStore, responses: DataFrame) -> DataFrame:
 # Hourly exports and ranking ---------------------------------------------------------
 
 def hourly_match_exports(store: TableStore, roster_size: int = roster.ROSTER_SIZE) -> DataFrame:
-    """Write the five cohort exports as new versions; one row per export with its row count."""
+    """Write the five cohort exports as new versions, committed together.
+
+    Returns one row per export with the number of rows written.
+    """
     cohort = roster.cohort(stored(store, "match_by_summoners"),
-                           stored(store, "summoners_puuid"), roster_size)
-    cohort = cohort.persist()
-    written = {
-        "all_match_data": store.replace("all_match_data", cohort),
-        "top_player_table": store.replace("top_player_table", events.top_player_table(cohort)),
-        "sp_table_by_puuid": store.replace("sp_table_by_puuid",
-                                           events.event_totals_by_player(cohort)),
-        "sp_table_by_championId": store.replace("sp_table_by_championId",
-                                                events.event_totals_by_champion(cohort)),
-        "summoners_match": exports.export_per_player(store, cohort),
-    }
+                           stored(store, "summoners_puuid"), roster_size).persist()
+    written = store.replace_all(
+        {"all_match_data": cohort,
+         "top_player_table": events.top_player_table(cohort),
+         "sp_table_by_puuid": events.event_totals_by_player(cohort),
+         "sp_table_by_championId": events.event_totals_by_champion(cohort),
+         "summoners_match": exports.per_player_layout(cohort)},
+        partition_by={"summoners_match": ["puuid"]})
     counts = None
     for name, df in written.items():
         one = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("export"), "rows")
@@ -139,16 +146,21 @@ def hourly_match_exports(store: TableStore, roster_size: int = roster.ROSTER_SIZ
 
 def hourly_champion_ranking(store: TableStore, run_ts: datetime | None = None,
                             roster_size: int = roster.ROSTER_SIZE) -> DataFrame:
-    """Publish the ban table, best_<POSITION> snapshots and the refresh time from one cohort."""
+    """Publish the ban table, the ranking, best_<POSITION> snapshots and the refresh time.
+
+    Ban and pick rates come from the same cohort of this run; all snapshots
+    are committed together, so readers never mix two runs.
+    """
     cohort = roster.cohort(stored(store, "match_by_summoners"), stored(store, "summoners_puuid"),
                            roster_size, ranking.RANKING_COLUMNS).persist()
-    store.replace("champion_ban_table", ranking.ban_rate(cohort))
-    best = store.replace("best_champions", ranking.best_champions(cohort))
-    for name, part in ranking.position_snapshots(best).items():
-        store.replace(name, part)
-    exports.publish_refresh_time(store, run_ts or _now())
+    best = ranking.best_champions(cohort).persist()
+    snapshots = {"champion_ban_table": ranking.ban_rate(cohort), "best_champions": best,
+                 **ranking.position_snapshots(best),
+                 "last_updated": exports.refresh_time(store.spark, run_ts or _now())}
+    written = store.replace_all(snapshots)
+    best.unpersist()
     cohort.unpersist()
-    return best
+    return written["best_champions"]
 
 
 # Maintenance ------------------------------------------------------------------------
@@ -159,10 +171,10 @@ def stored_match_compaction(store: TableStore) -> DataFrame:
     Rows sharing a key are identical copies, so a distinct keeps one of each.
     Readers keep seeing the previous version until the new one is committed.
     """
-    store.replace("match_by_summoners", stored(store, "match_by_summoners").distinct(),
-                  schema=MATCH_BY_SUMMONERS)
-    return store.replace("match_result", stored(store, "match_result").distinct(),
-                         schema=MATCH_RESULT)
+    written = store.replace_all({
+        "match_by_summoners": stored(store, "match_by_summoners").distinct(),
+        "match_result": stored(store, "match_result").distinct()})
+    return written["match_result"].select(*MATCH_RESULT.fieldNames())
 
 
 # Runners over a folder of stored tables --------------------------------------------

@@ -16,10 +16,17 @@ def export_per_player(store: TableStore, cohort: DataFrame,
 
     The new version holds exactly the players with rows, so folders of
     players from earlier exports are no longer part of the export.  Rows are
-    clustered by player before the write, so each folder is written by one
-    task; returns the export as read back.
+    rebalanced by player before the write: adaptive execution keeps a
+    player's rows in one task, packs small players together, and splits a
+    very active player's partition over several tasks, so no task writes an
+    unbounded share.  Returns the export as read back.
     """
-    return store.replace(name, cohort.repartition("puuid"), partition_by=["puuid"])
+    return store.replace(name, per_player_layout(cohort), partition_by=["puuid"])
+
+
+def per_player_layout(cohort: DataFrame) -> DataFrame:
+    """The cohort rebalanced by player, ready for a write partitioned by puuid."""
+    return cohort.hint("rebalance", "puuid")
 
 
 def per_player_summary(export: DataFrame) -> DataFrame:
@@ -35,7 +42,32 @@ def utc_text(ts: datetime) -> str:
     return ts.strftime("%Y-%m-%d %H:%M:%S")
 
 
+def refresh_time(spark, run_ts: datetime) -> DataFrame:
+    """The refresh time of a run as a one-row table."""
+    return spark.createDataFrame([(utc_text(run_ts),)], "last_updated string")
+
+
 def publish_refresh_time(store: TableStore, run_ts: datetime, name: str = "last_updated") -> DataFrame:
     """Publish the refresh time of a run as a one-row table."""
-    row = store.spark.createDataFrame([(utc_text(run_ts),)], "last_updated string")
-    return store.replace(name, row)
+    return store.replace(name, refresh_time(store.spark, run_ts))
+
+
+def player_rows(store: TableStore, puuid: str, name: str = "summoners_match") -> DataFrame:
+    """One player's rows from the per-player export; only that player's folder is read."""
+    return store.read(name).where(F.col("puuid") == puuid)
+
+
+def to_json_rows(df: DataFrame) -> DataFrame:
+    """Each row as one JSON object text, the form a key-value serving layer stores."""
+    return df.select(F.to_json(F.struct(*df.columns)).alias("json"))
+
+
+def from_json_rows(df: DataFrame, schema) -> DataFrame:
+    """Rows back from their JSON texts, with the given schema."""
+    parsed = df.select(F.from_json("json", schema).alias("r"))
+    return parsed.select("r.*")
+
+
+def publish_json(store: TableStore, name: str, df: DataFrame) -> DataFrame:
+    """Replace a published snapshot stored as JSON row texts; returns it as written."""
+    return store.replace(name, to_json_rows(df))

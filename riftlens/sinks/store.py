@@ -45,10 +45,15 @@ class TableStore:
         return sorted((r["table"], r["version"], r["part"], r["path"]) for r in rows)
 
     def _commit(self, table: str, version: int, part: int, path: str) -> None:
+        self._commit_all([(table, version, part, path)])
+
+    def _commit_all(self, entries: list[tuple[str, int, int, str]]) -> None:
+        """Record several parts in one commit file: they become visible together."""
         stamp = datetime.now(timezone.utc).isoformat()
-        rec = self.spark.createDataFrame([(table, version, part, path, stamp)], COMMIT_SCHEMA)
+        rows = [(t, v, p, path, stamp) for t, v, p, path in entries]
+        rec = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
         rec.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
-        self._commits.append((table, version, part, path))
+        self._commits.extend(entries)
 
     def _current(self, table: str) -> tuple[int, list[tuple[int, str]]]:
         mine = [c for c in self._commits if c[0] == table]
@@ -75,8 +80,13 @@ class TableStore:
 
     def attach(self, table: str, path: str) -> None:
         """Register an existing Parquet dataset as the first version of ``table``."""
-        if not self.has(table):
-            self._commit(table, 1, 1, path)
+        self.attach_all({table: path})
+
+    def attach_all(self, paths: dict[str, str]) -> None:
+        """Register existing Parquet datasets as tables, in one commit."""
+        new = [(t, 1, 1, p) for t, p in paths.items() if not self.has(t)]
+        if new:
+            self._commit_all(new)
 
     def _write(self, df: DataFrame, path: str, partition_by: list[str] | None) -> None:
         writer = df.write.mode("errorifexists")
@@ -103,6 +113,25 @@ class TableStore:
         self._commit(table, v, 1, path)
         return self._read_path(path, None if partition_by else (schema or df.schema))
 
+    def replace_all(self, tables: dict[str, DataFrame],
+                    partition_by: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
+        """Write new versions of several tables and commit them together.
+
+        Readers see either all the old versions or all the new ones.  Returns
+        each table as written.
+        """
+        partition_by = partition_by or {}
+        entries, out = [], {}
+        for name, df in tables.items():
+            v = self._current(name)[0] + 1
+            path = f"{self.root}/{name}/v{v:06d}/p000001"
+            parts = partition_by.get(name)
+            self._write(df, path, parts)
+            entries.append((name, v, 1, path))
+            out[name] = (path, None if parts else df.schema)
+        self._commit_all(entries)
+        return {name: self._read_path(path, schema) for name, (path, schema) in out.items()}
+
     def _read_path(self, path: str, schema: T.StructType | None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:

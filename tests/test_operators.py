@@ -192,3 +192,41 @@ def test_odd_tables_run(spark, odd):
     best = ranking.best_champions(roster.cohort(tables.participants(spark, odd),
                                                 tables.profiles(spark, odd)))
     assert best.count() >= 0
+
+
+def brute_sessions(games, gap):
+    out = {}
+    for puuid in {g[0] for g in games}:
+        mine = sorted((g for g in games if g[0] == puuid), key=lambda g: (g[2], g[1]))
+        cur = None
+        for _, mid, start, end, champ, win in mine:
+            if cur is None or start > cur["max_end"] + gap:
+                cur = {"start": start, "max_end": end, "games": 0, "wins": 0, "champs": set()}
+                out[(puuid, start)] = cur
+            cur["max_end"] = max(cur["max_end"], end)
+            cur["games"] += 1
+            cur["wins"] += int(win)
+            cur["champs"].add(champ)
+    return {(p, s, v["max_end"], v["games"], v["wins"], len(v["champs"]))
+            for (p, s), v in out.items()}
+
+
+def test_sessions_across_midnight(spark):
+    from riftlens.operators import matches
+    day = 86_400_000
+    rnd = random.Random(2)
+    games, parts, heads = [], [], []
+    for p in ("alice", "bob"):
+        t = 20 * day - 3 * 3_600_000  # evening before midnight
+        for i in range(40):
+            t += rnd.choice([5, 20, 29, 31, 45, 240]) * 60_000
+            dur = rnd.choice([900, 1800, 2700, 6000])
+            mid = f"{p}{i}"
+            win = rnd.random() < 0.5
+            games.append((p, mid, t, t + dur * 1000, i % 3, win))
+            parts.append((mid, p, i % 3, win))
+            heads.append((mid, t, dur))
+    pdf = spark.createDataFrame(parts, "matchId string, puuid string, championId bigint, win boolean")
+    hdf = spark.createDataFrame(heads, "matchId string, gameCreation bigint, gameDuration bigint")
+    got = {tuple(r) for r in matches.player_sessions(pdf, hdf).collect()}
+    assert got == brute_sessions(games, 1_800_000)
