@@ -201,7 +201,7 @@ def run_upsert_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def run_insert_match_headers(spark: SparkSession, folder: str) -> DataFrame:
     """The header table after inserting the headers of valid landed documents."""
     store = open_store(spark, folder, "insert_match_headers")
-    docs = documents.chosen_documents(tables.responses(spark, folder))
+    docs = documents.chosen_documents(tables.responses(spark, folder)).checkpoint()
     insert_participants(store, docs)
     insert_match_headers(store, docs)
     return stored(store, "match_result").distinct()

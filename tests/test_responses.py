@@ -207,3 +207,28 @@ def test_response_triage(spark, folder):
         want.add((kind, key, outcome, len(g), int(last.status),
                   g.fetched_at.min().to_pydatetime(), g.fetched_at.max().to_pydatetime()))
     assert spark_rows(collect.response_triage(spark, folder)) == want
+
+
+def test_hourly_match_counts_stream(spark, folder):
+    from riftlens.plans import streams
+    docs = accepted_docs(folder)
+    first = {}
+    for key, body, ts in zip(docs.key, docs.body, docs.fetched_at):
+        if reason(key, body) is not None:
+            continue
+        d = json.loads(body)
+        info, meta = d["info"], d["metadata"]
+        created = info.get("gameCreation")
+        queue = info["queueId"] if "queueId" in info else meta.get("queueId")
+        hour = None if created is None else pd.Timestamp(created - created % 3_600_000, unit="ms")
+        cand = (ts, hour, queue)
+        mid = meta["matchId"]
+        if mid not in first or cand < first[mid]:
+            first[mid] = cand
+    want = {}
+    for _, hour, queue in first.values():
+        k = (None if hour is None else hour.to_pydatetime(), queue)
+        want[k] = want.get(k, 0) + 1
+    got = {(r.window_start, r.queueId): r.matches
+           for r in streams.hourly_match_counts_stream(spark, folder).collect()}
+    assert got == want
