@@ -7,8 +7,10 @@ ascent on the log-likelihood with a small L2 pull towards zero: every round
 computes each match's predicted result from the current ratings, spreads the
 prediction error back to the match's players, and steps each rating by its
 mean error.  Ratings stay distributed (one row per player); each round is a
-few joins and aggregations over the participant rows, and is checkpointed to
-the shared folder.
+few joins and aggregations; the participant rows are kept clustered by player
+and by match, so a round shuffles only the ratings, the rated rows and the
+gradients, never the stored games.  Ratings are checkpointed to the shared
+folder every few rounds.
 """
 
 from __future__ import annotations
@@ -40,7 +42,7 @@ def team_games(participants: DataFrame) -> DataFrame:
 
 def _match_errors(games: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per match: first team's result minus its predicted chance under ``ratings``."""
-    rated = games.join(ratings, "puuid")
+    rated = games.join(ratings, "puuid").select("matchId", "side", "won", "rating")
     per = rated.groupBy("matchId").agg(
         F.avg(F.when(F.col("side") > 0, F.col("rating"))).alias("a"),
         F.avg(F.when(F.col("side") < 0, F.col("rating"))).alias("b"),
@@ -60,12 +62,17 @@ def fit_ratings(games: DataFrame, rounds: int = ROUNDS, step: float = STEP,
     result minus its predicted chance.  Ratings are cached every round and
     checkpointed to the shared folder every few rounds.
     """
-    games = games.persist()
-    ratings = games.select("puuid").distinct().withColumn("rating", F.lit(0.0)).checkpoint()
+    # The games are kept twice, clustered by player and by match, so each round
+    # only shuffles the rated rows (to their match) and the gradients (to their
+    # player); ratings stay clustered by player from round to round.
+    by_player = games.repartition("puuid").persist()
+    by_match = games.repartition("matchId").persist()
+    ratings = (by_player.select("puuid").distinct().withColumn("rating", F.lit(0.0))
+               .repartition("puuid").checkpoint())
     cached = []
     for i in range(rounds):
-        err = _match_errors(games, ratings)
-        grads = (games.join(err, "matchId").groupBy("puuid")
+        err = _match_errors(by_player, ratings)
+        grads = (by_match.join(err, "matchId").groupBy("puuid")
                  .agg(F.avg(F.col("side") * F.col("err")).alias("g")))
         ratings = (ratings.join(grads, "puuid", "left")
                    .select("puuid", (F.col("rating") * F.lit(1.0 - step * l2)
@@ -79,7 +86,8 @@ def fit_ratings(games: DataFrame, rounds: int = ROUNDS, step: float = STEP,
         else:
             ratings = ratings.persist()
             cached.append(ratings)
-    games.unpersist()
+    by_player.unpersist()
+    by_match.unpersist()
     return ratings
 
 
