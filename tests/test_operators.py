@@ -230,3 +230,40 @@ def test_sessions_across_midnight(spark):
     hdf = spark.createDataFrame(heads, "matchId string, gameCreation bigint, gameDuration bigint")
     got = {tuple(r) for r in matches.player_sessions(pdf, hdf).collect()}
     assert got == brute_sessions(games, 1_800_000)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_coplay_components_on_stored_rows(spark, name):
+    import itertools
+
+    import pandas as pd
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    rows = pd.read_parquet(os.path.join(folder, "match_by_summoners.parquet"),
+                           columns=["matchId", "puuid", "teamId"]).drop_duplicates()
+    shared = {}
+    for _, team in rows.groupby(["matchId", "teamId"]):
+        for a, b in itertools.combinations(sorted(set(team.puuid)), 2):
+            shared.setdefault((a, b), set()).add(team.matchId.iloc[0])
+    edges = [pair for pair, ms in shared.items() if len(ms) >= 3]
+    comp = brute_components(edges)
+    sizes = {}
+    for c in comp.values():
+        sizes[c] = sizes.get(c, 0) + 1
+    want = {(p, c, sizes[c]) for p, c in comp.items()}
+    got = {tuple(r) for r in graph.coplay_components(tables.participants(spark, folder)).collect()}
+    assert got == want
+
+
+def test_models_cover_every_match(spark, sf001):
+    import math
+
+    parts = tables.participants(spark, sf001)
+    rated = rating.player_skill_ratings(parts, rounds=5).collect()
+    games = (parts.select("matchId", "puuid", "teamId", "win").distinct()
+             .groupBy("matchId").agg(F.count_distinct("teamId").alias("t"))
+             .where("t = 2").count())
+    assert rated and all(math.isfinite(r.rating) and 0 <= r.wins <= r.games for r in rated)
+    scored = model.win_prediction_model(parts).collect()
+    assert len(scored) == len({r.matchId for r in scored}) == games
+    assert all(0.0 <= r.win_probability <= 1.0 for r in scored)
