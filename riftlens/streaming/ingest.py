@@ -71,12 +71,24 @@ def changelog(store: TableStore, table: str) -> Callable[[DataFrame, int], None]
     return write
 
 
-def latest(store: TableStore, table: str, keys: list[str]) -> DataFrame:
+def latest(store: TableStore, table: str, keys: list[str], keep_epoch: bool = False) -> DataFrame:
     """The newest update of every key in a change log."""
     log = store.read(table)
     cols = [c for c in log.columns if c not in keys and c != EPOCH]
-    best = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), EPOCH).alias("_v"))
-    return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
+    best = log.groupBy(*keys).agg(F.max_by(F.struct(*cols, EPOCH), EPOCH).alias("_v"))
+    out = [*keys, *[F.col(f"_v.{c}").alias(c) for c in cols]]
+    if keep_epoch:
+        out.append(F.col(f"_v.{EPOCH}").alias(EPOCH))
+    return best.select(*out)
+
+
+def compact_changelog(store: TableStore, table: str, keys: list[str]) -> DataFrame:
+    """Rewrite a change log as its newest update per key, as a new version.
+
+    Each key keeps the epoch of its newest update, so updates appended later
+    still win; readers see the old log until the compacted one is committed.
+    """
+    return store.replace(table, latest(store, table, keys, keep_epoch=True))
 
 
 # Ingest -----------------------------------------------------------------------------

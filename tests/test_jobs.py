@@ -174,3 +174,16 @@ def test_exports_replace_folders(spark, sf001, scratch):
     assert players <= 3
     schema_names = [f.name for f in API_RESPONSES.fields]
     assert "kind" in schema_names
+
+
+def test_changelog_compaction_keeps_latest(spark, scratch):
+    store = TableStore(spark, scratch)
+    log = ingest.changelog(store, "log")
+    log(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long"), 0)
+    log(spark.createDataFrame([("a", 2)], "k string, v long"), 1)
+    before = sorted(map(tuple, ingest.latest(store, "log", ["k"]).collect()))
+    ingest.compact_changelog(store, "log", ["k"])
+    assert store.read("log").count() == 2
+    assert sorted(map(tuple, ingest.latest(store, "log", ["k"]).collect())) == before
+    log(spark.createDataFrame([("b", 5)], "k string, v long"), 2)
+    assert sorted(map(tuple, ingest.latest(store, "log", ["k"]).collect())) == [("a", 2), ("b", 5)]
