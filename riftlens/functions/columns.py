@@ -56,11 +56,6 @@ def _ntz_from_micros(us: Column) -> Column:
     return F.timestamp_add("MICROSECOND", us, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
-def instant_date(c: str | Column) -> Column:
-    """UTC calendar date of a timestamp."""
-    return F.to_date(instant_to_utc_ntz(c))
-
-
 def ntz_hour_text(c: str | Column) -> Column:
     """A timestamp_ntz floored to the hour, as 'yyyy-MM-dd HH:mm:ss'."""
     return F.date_format(col(c), "yyyy-MM-dd HH:00:00")
@@ -101,10 +96,6 @@ def count_true(c: str | Column) -> Column:
     return F.count_if(F.coalesce(col(c), F.lit(False)))
 
 
-def as_int(c: str | Column) -> Column:
-    return F.coalesce(col(c).cast("int"), F.lit(0))
-
-
 @F.pandas_udf(T.StringType())
 def nfc_trim(s: pd.Series) -> pd.Series:
     """Unicode NFC form with surrounding white space removed (NULL stays NULL)."""

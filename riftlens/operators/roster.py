@@ -19,11 +19,6 @@ ROSTER_SIZE = 300
 BROADCAST_ROSTER_LIMIT = 200_000
 
 
-def dedupe(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key.  Stored repeats of a key are identical copies."""
-    return df.dropDuplicates(keys)
-
-
 def newest(df: DataFrame, n: int | None, key: str, ts: str = "regDate") -> DataFrame:
     """The ``n`` rows with the latest ``ts`` (ties: ``key`` ascending); all if n is None."""
     ordered = df.orderBy(F.col(ts).desc(), F.col(key).asc())

@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riftlens.schemas import MATCH_BY_SUMMONERS
 from riftlens.sinks.store import TableStore
 
 
@@ -53,18 +54,27 @@ def publish_refresh_time(store: TableStore, run_ts: datetime, name: str = "last_
 
 
 def player_rows(store: TableStore, puuid: str, name: str = "summoners_match") -> DataFrame:
-    """One player's rows from the per-player export; only that player's folder is read."""
-    return store.read(name).where(F.col("puuid") == puuid)
+    """One player's rows from the per-player export, in the stored column order.
+
+    The filter is on the partition column, so only that player's folder is read.
+    """
+    rows = store.read(name).where(F.col("puuid") == puuid)
+    return rows.select(*MATCH_BY_SUMMONERS.fieldNames())
+
+
+# Timestamps keep their microseconds in JSON text (the default keeps milliseconds).
+JSON_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def to_json_rows(df: DataFrame) -> DataFrame:
     """Each row as one JSON object text, the form a key-value serving layer stores."""
-    return df.select(F.to_json(F.struct(*df.columns)).alias("json"))
+    return df.select(F.to_json(F.struct(*df.columns), JSON_TIME_OPTIONS).alias("json"))
 
 
 def from_json_rows(df: DataFrame, schema) -> DataFrame:
     """Rows back from their JSON texts, with the given schema."""
-    parsed = df.select(F.from_json("json", schema).alias("r"))
+    parsed = df.select(F.from_json("json", schema, JSON_TIME_OPTIONS).alias("r"))
     return parsed.select("r.*")
 
 

@@ -187,3 +187,20 @@ def test_changelog_compaction_keeps_latest(spark, scratch):
     assert sorted(map(tuple, ingest.latest(store, "log", ["k"]).collect())) == before
     log(spark.createDataFrame([("b", 5)], "k string, v long"), 2)
     assert sorted(map(tuple, ingest.latest(store, "log", ["k"]).collect())) == [("a", 2), ("b", 5)]
+
+
+def test_export_reads_and_json_snapshots(spark, sf001, scratch):
+    from riftlens.operators import roster
+    from riftlens.sinks import exports
+    store = new_store(spark, scratch, sf001)
+    cohort = roster.cohort(jobs.stored(store, "match_by_summoners"),
+                           jobs.stored(store, "summoners_puuid"))
+    exports.export_per_player(store, cohort)
+    one = cohort.select("puuid").first().puuid
+    rows = exports.player_rows(store, one)
+    assert rows.columns == cohort.columns
+    assert sorted(map(tuple, rows.collect())) == sorted(
+        map(tuple, cohort.where(F.col("puuid") == one).collect()))
+    snap = jobs.stored(store, "summoners_puuid").limit(5)
+    back = exports.from_json_rows(exports.publish_json(store, "directory_json", snap), snap.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, snap.collect()))
