@@ -259,7 +259,10 @@ def test_models_cover_every_match(spark, sf001):
     import math
 
     parts = tables.participants(spark, sf001)
-    rated = rating.player_skill_ratings(parts, rounds=5).collect()
+    fitted = rating.player_skill_ratings(parts, rounds=5)
+    rated = fitted.collect()
+    chances = rating.predicted_win_rate(parts, fitted.select("puuid", "rating")).collect()
+    assert chances and all(0.0 < r.p_win < 1.0 and r.won in (0.0, 1.0) for r in chances)
     games = (parts.select("matchId", "puuid", "teamId", "win").distinct()
              .groupBy("matchId").agg(F.count_distinct("teamId").alias("t"))
              .where("t = 2").count())
