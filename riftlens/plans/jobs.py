@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riftlens.operators import documents, events, ranking, roster
-from riftlens.schemas import MATCH_BY_SUMMONERS, MATCH_RESULT, SUMMONERS, TABLE_SCHEMAS
+from riftlens.schemas import (MATCH_BY_SUMMONERS, MATCH_RESULT, SUMMONERS, SUMMONERS_PUUID_KEPT,
+                              TABLE_SCHEMAS)
 from riftlens.session import run_folder
 from riftlens.sinks import exports, merge
 from riftlens.sinks.store import TableStore
@@ -36,8 +37,12 @@ def open_store(spark: SparkSession, folder: str, label: str) -> TableStore:
     return store
 
 
+# Profiles are read with their kept extra keys, so an upsert never drops them.
+STORED_SCHEMAS = {**TABLE_SCHEMAS, "summoners_puuid": SUMMONERS_PUUID_KEPT}
+
+
 def stored(store: TableStore, name: str) -> DataFrame:
-    return store.read(name, TABLE_SCHEMAS.get(name))
+    return store.read(name, STORED_SCHEMAS.get(name))
 
 
 def _now() -> datetime:

@@ -1,7 +1,8 @@
 """Typed schemas of the stored tables and of the API documents.
 
-The stored tables keep the API's camelCase column names.  Documents are parsed
-with explicit schemas so no inference pass runs over the landed bodies.
+The stored tables keep the API's camelCase column names.  Landed bodies are
+parsed with explicit schemas (here, and the open-map schemas of
+``riftlens.operators.documents``), so no inference pass runs over them.
 """
 
 from __future__ import annotations
@@ -47,6 +48,11 @@ PROFILE_FIELDS: list[tuple[str, T.DataType]] = [
 
 SUMMONERS_PUUID = _struct(*PROFILE_FIELDS, ("regDate", NTZ))
 
+# Profiles as the jobs keep them: the stored columns plus every other key of
+# the profile documents, as text.  Files written without it read it as NULL.
+SUMMONERS_PUUID_KEPT = _struct(*PROFILE_FIELDS, ("regDate", NTZ),
+                               ("extra", T.MapType(S, S)))
+
 # Header fields other than matchId and participants, in stored order.
 HEADER_FIELDS: list[tuple[str, T.DataType]] = [
     ("gameCreation", L),
@@ -130,46 +136,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "api_responses": API_RESPONSES,
 }
 
-# Keys under which a stored table holds one row (repeats are identical copies).
-TABLE_KEYS: dict[str, list[str]] = {
-    "summoners": ["summonerId", "regDate"],
-    "summoners_puuid": ["puuid"],
-    "match_result": ["matchId"],
-    "match_by_summoners": ["matchId", "puuid"],
-}
-
 LADDER_BODY = _struct(
     ("leagueId", S),
     ("entries", T.ArrayType(_struct(*LADDER_ENTRY_FIELDS))),
 )
-
-_OBJECTIVE = _struct(("first", B))
-_TEAM = _struct(
-    ("teamId", L),
-    ("bans", T.ArrayType(_struct(("championId", L), ("pickTurn", L)))),
-    (
-        "objectives",
-        _struct(("baron", _OBJECTIVE), ("dragon", _OBJECTIVE), ("inhibitor", _OBJECTIVE),
-                ("riftHerald", _OBJECTIVE)),
-    ),
-)
-
-# A match document.  Participants stay open maps so that every key, the
-# nested challenges and perks objects included, is kept as text.
-MATCH_DOCUMENT = _struct(
-    ("metadata", _struct(("matchId", S), ("participants", T.ArrayType(S)), *HEADER_FIELDS)),
-    (
-        "info",
-        _struct(
-            *HEADER_FIELDS,
-            ("participants", T.ArrayType(T.MapType(S, S))),
-            ("teams", T.ArrayType(_TEAM)),
-        ),
-    ),
-)
-
-# The top-level keys of each object, used to tell an absent key from JSON null.
-MATCH_KEYS = _struct(
-    ("metadata", T.MapType(S, S)),
-    ("info", T.MapType(S, S)),
-)

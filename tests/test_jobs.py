@@ -204,3 +204,23 @@ def test_export_reads_and_json_snapshots(spark, sf001, scratch):
     snap = jobs.stored(store, "summoners_puuid").limit(5)
     back = exports.from_json_rows(exports.publish_json(store, "directory_json", snap), snap.schema)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, snap.collect()))
+
+
+def test_extra_profile_keys_survive_later_refreshes(spark, sf001, scratch):
+    from riftlens.schemas import API_RESPONSES as R
+    store = new_store(spark, scratch, sf001)
+    first = tables.responses(spark, sf001).where("kind = 'profile' and status = 200").limit(1)
+    row = first.collect()[0]
+    # Made-up profile responses for the test: one with an extra key, then a later one without.
+    import json as _json
+    body = _json.loads(row.body)
+    with_extra = dict(body, tagLine="EUW")
+    later = dict(body, name="renamed")
+    t1 = datetime.datetime(2030, 1, 1, 15, 0, tzinfo=datetime.timezone.utc)
+    t2 = datetime.datetime(2030, 1, 2, 15, 0, tzinfo=datetime.timezone.utc)
+    batch1 = spark.createDataFrame([("profile", row.key, 200, _json.dumps(with_extra), t1)], R)
+    batch2 = spark.createDataFrame([("profile", row.key, 200, _json.dumps(later), t2)], R)
+    jobs.daily_roster_refresh(store, batch1)
+    jobs.daily_roster_refresh(store, batch2)
+    kept = jobs.stored(store, "summoners_puuid").where(F.col("puuid") == body["puuid"]).collect()
+    assert len(kept) == 1 and kept[0].name == "renamed" and kept[0].extra == {"tagLine": "EUW"}
