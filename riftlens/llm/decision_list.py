@@ -187,10 +187,11 @@ def fit_rules(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> list[li
     """Learn the list from labelled documents of at least 50 words; no labels, no rules."""
     stats = (labelled_sample(docs, labels, most)
              .select("doc_id", "quality", text_statistics(F.col("text")).alias("s"))
-             .select("doc_id", "quality", "s.*").where("n_words >= 50")
+             .select("doc_id", "quality", "s.*")
              .select("doc_id", (F.col("quality") == 0).alias("bad"),
-                     *[x.cast("double").alias(n) for n, x in FEATURES.items()]))
-    rows = sorted(stats.collect())
+                     *[F.when(F.col("n_words") >= 50, x).cast("double").alias(n) for n, x in FEATURES.items()]))
+    # Short texts go here, not in a filter: Spark would count all texts to filter before the join.
+    rows = sorted(r for r in stats.collect() if r["n_words"] is not None)
     if not rows:
         return []
     return learn_rules({name: np.array([r[name] for r in rows]) for name in stats.columns[1:]})
