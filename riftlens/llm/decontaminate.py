@@ -3,9 +3,9 @@
 Every document is cut into overlapping passages; each passage is a query for
 all items that score at least ``THRESHOLD``.  An item's score is the share of
 its own BM25 weight that the passage holds.  As in block-max WAND, upper bounds
-decide what is read: first one bound per term over all items, then one per term
-and block of items; postings are read only in blocks that can reach the
-threshold.  Items found are confirmed on the words around the passage: enough
+decide what is read: each term has a highest weight per block of items, and
+postings are read only in blocks whose terms can reach the threshold together.
+The bounds of all passages of a text are summed at once.  Items found are confirmed on the words around the passage: enough
 5-word runs of both the question and the answer must occur there.
 """
 
@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 THRESHOLD = 0.5
 OVERLAP = 0.6
-PASSAGE, STEP = 64, 32
-BLOCK = 64
+STEP = 32
+PASSAGE = 2 * STEP
+# Items are dealt into at most so many blocks of at least so many items.
+BLOCKS, BLOCK = 48, 4
 # Items indexed at once; a larger benchmark is searched in several parts.
 PART = 20_000
 
@@ -60,8 +62,8 @@ class ItemIndex:
         df = Counter(w for bag in bags for w in bag)
         self.vocabulary = {w: n for n, w in enumerate(df)}
         mean = sum(sum(bag.values()) for bag in bags) / max(1, len(bags)) or 1.0
-        self.bound = np.zeros(len(df) + 1)  # the last place is for words of no item
-        postings: list[list[tuple[int, int, float]]] = [[] for _ in range(-(-len(items) // BLOCK))]
+        block = max(BLOCK, -(-len(items) // BLOCKS))
+        postings: list[list[tuple[int, int, float]]] = [[] for _ in range(-(-len(items) // block))]
         for item, bag in enumerate(bags):
             norm = k1 * (1 - b + b * sum(bag.values()) / mean)
             weight = {w: np.log1p((len(items) - df[w] + 0.5) / (df[w] + 0.5)) * tf * (k1 + 1) / (tf + norm)
@@ -69,24 +71,23 @@ class ItemIndex:
             total = sum(weight.values())
             for w, x in weight.items():
                 t = self.vocabulary[w]
-                postings[item // BLOCK].append((t, item, x / total))
-                self.bound[t] = max(self.bound[t], x / total)
+                postings[item // block].append((t, item, x / total))
         self.blocks = []
-        self.block_bound = np.zeros((len(df) + 1, len(postings)), np.float32)
-        for n, block in enumerate(postings):
-            terms, places, weights = (np.array(x) for x in zip(*sorted(block)))
+        self.block_bound = np.zeros((len(df), len(postings)), np.float32)
+        for n, entries in enumerate(postings):
+            terms, places, weights = (np.array(x) for x in zip(*sorted(entries)))
             np.maximum.at(self.block_bound[:, n], terms, weights.astype(np.float32))
             self.blocks.append((terms, places, weights))
 
-    def search(self, terms: np.ndarray) -> dict[int, float]:
-        """All items whose score for the distinct ``terms`` reaches the threshold."""
+    def search(self, terms: np.ndarray, blocks: np.ndarray) -> dict[int, float]:
+        """Items of the given blocks whose score for the distinct ``terms`` reaches the threshold."""
         found = {}
-        for n in np.flatnonzero(self.block_bound[terms].sum(0) >= THRESHOLD - 1e-4):
+        for n in blocks[self.block_bound[terms][:, blocks].sum(0) >= THRESHOLD - 1e-4]:
             of, places, weights = self.blocks[n]
-            held = np.isin(of, terms)
-            items, at = np.unique(places[held], return_inverse=True)
-            scores = np.bincount(at, weights[held]) if len(items) else []
-            found.update((int(i), float(s)) for i, s in zip(items, scores) if s >= THRESHOLD)
+            low, high = np.searchsorted(of, terms), np.searchsorted(of, terms, "right")
+            held = np.concatenate([np.arange(a, b) for a, b in zip(low, high)])
+            scores = np.bincount(places[held], weights[held])
+            found.update((int(i), float(scores[i])) for i in np.flatnonzero(scores >= THRESHOLD))
         return found
 
     def confirm(self, item: int, near: list[bytes]) -> tuple[float, float]:
@@ -104,15 +105,23 @@ class ItemIndex:
         out: dict[int, tuple[float, float, float]] = {}
         if not words or not self.ids:
             return out
-        get, none = self.vocabulary.get, len(self.vocabulary)
-        terms = np.fromiter((get(w, none) for w in words), np.int64, len(words))
-        sums = np.concatenate(([0.0], np.cumsum(self.bound[terms])))
-        starts = np.arange(0, max(1, len(words) - PASSAGE + STEP), STEP)
-        ends = np.minimum(starts + PASSAGE, len(words))
-        for s, e in zip(starts, ends):
-            if sums[e] - sums[s] < THRESHOLD - 1e-9:
-                continue
-            for item, score in self.search(np.unique(terms[s:e])).items():
+        get = self.vocabulary.get
+        terms = np.fromiter((get(w, -1) for w in words), np.int64, len(words))
+        at = np.flatnonzero(terms >= 0)
+        # Distinct terms of every STEP words; a passage is two such halves.
+        size = len(self.vocabulary)
+        held = np.unique(at // STEP * size + terms[at])
+        if not len(held):
+            return out
+        half, term = held // size, held % size
+        starts = np.flatnonzero(np.concatenate(([True], half[1:] != half[:-1])))
+        bounds = np.zeros((len(words) // STEP + 2, len(self.blocks)), np.float32)
+        bounds[half[starts]] = np.add.reduceat(self.block_bound[term], starts)
+        passages = bounds[:-1] + bounds[1:] >= THRESHOLD - 1e-4
+        for n in np.flatnonzero(passages.any(1)):
+            s, e = n * STEP, n * STEP + PASSAGE
+            own = np.unique(term[np.searchsorted(half, n):np.searchsorted(half, n + 2)])
+            for item, score in self.search(own, np.flatnonzero(passages[n])).items():
                 near = words[max(0, s - self.longest):e + self.longest]
                 question, answer = self.confirm(item, near)
                 if min(question, answer) >= OVERLAP and score > out.get(item, (0.0,))[0]:
