@@ -19,14 +19,15 @@ from riftlens.llm.words import let, words
 # Labelled documents a list is learned from, at most; chosen by a hash of doc_id.
 SAMPLE = 6000
 
+# What rules may ask, as SQL over the counts of ``text_statistics``.
 FEATURES = {
-    "symbols_per_word": F.col("n_symbols") / F.col("n_words"),
-    "marks_per_word": F.col("n_marks") / F.col("n_words"),
-    "capital_share": F.col("n_capitals") / F.col("word_chars"),
-    "repeat_share": F.col("n_repeat_words") / F.col("n_words"),
-    "dup_line_share": F.col("n_dup_lines") / F.col("n_lines"),
-    "word_length": F.col("word_chars") / F.col("n_words"),
-    "n_words": F.col("n_words"),
+    "symbols_per_word": "n_symbols / n_words",
+    "marks_per_word": "n_marks / n_words",
+    "capital_share": "n_capitals / word_chars",
+    "repeat_share": "n_repeat_words / n_words",
+    "dup_line_share": "n_dup_lines / n_lines",
+    "word_length": "word_chars / n_words",
+    "n_words": "n_words",
 }
 
 
@@ -100,7 +101,7 @@ class Condition:
         return x > self.threshold if self.above else x <= self.threshold
 
     def column(self) -> Column:
-        x = FEATURES[self.feature]
+        x = F.expr(FEATURES[self.feature])
         return x > self.threshold if self.above else x <= self.threshold
 
     def __str__(self) -> str:
@@ -189,7 +190,7 @@ def fit_rules(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> list[li
              .select("doc_id", "quality", text_statistics(F.col("text")).alias("s"))
              .select("doc_id", "quality", "s.*")
              .select("doc_id", (F.col("quality") == 0).alias("bad"),
-                     *[F.when(F.col("n_words") >= 50, x).cast("double").alias(n) for n, x in FEATURES.items()]))
+                     *[F.when(F.col("n_words") >= 50, F.expr(x)).cast("double").alias(n) for n, x in FEATURES.items()]))
     # Short texts go here, not in a filter: Spark would count all texts to filter before the join.
     rows = sorted(r for r in stats.collect() if r["n_words"] is not None)
     if not rows:

@@ -116,7 +116,8 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 3, least: int = 20, batch
         F.lit(0).cast("long").alias("n_dropped"))).otherwise(let(cleaned, lambda c: F.struct(
             F.array_join(c["kept"], "\n").alias("text"), c["n"].cast("long").alias("n_lines"),
             (c["n"] - F.size(c["kept"])).cast("long").alias("n_dropped"))))
-    return (docs.select(*own).join(drops, F.col("doc_id") == F.col("of_doc"), "left")
+    return (docs.select(F.struct(*own).alias("row"), "doc_id", "text")
+            .join(drops, F.col("doc_id") == F.col("of_doc"), "left")
             .withColumn("cleaned", result)
-            .select(*[F.col("cleaned.text").alias(c) if c == "text" else F.col(c) for c in own],
+            .select(*[F.col("cleaned.text" if c == "text" else f"row.{c}") for c in own],
                     "cleaned.n_lines", "cleaned.n_dropped"))

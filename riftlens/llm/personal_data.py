@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -212,7 +213,7 @@ def fit_judge(docs: DataFrame, most: int = SAMPLE) -> Judge:
             .mapInArrow(learn, "doc_id long, x array<double>, y int").distinct()
             .orderBy(F.xxhash64("doc_id", "x", "y")).limit(2 * most).collect())
     trees, least = BoostedTrees(), [2.0] * len(KINDS)
-    aside = np.array([r["doc_id"] % 4 == 0 for r in rows], bool)
+    aside = np.array([zlib.crc32(str(r["doc_id"]).encode()) % 4 == 0 for r in rows], bool)
     y = np.array([r["y"] for r in rows])
     if aside.any() and not aside.all() and y.any():
         x = np.array([r["x"] for r in rows])
