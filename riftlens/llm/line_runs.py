@@ -98,7 +98,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 3, least: int = 20, batch
                 runs.add(held.where((F.col("doc_id") >= start) & (F.col("doc_id") < end)).distinct())
     seen = runs.merged()
     if seen is None:
-        drops = held.select(F.col("doc_id").alias("of_doc"), F.array("h1").alias("gone")).limit(0)
+        drops = held.select(F.col("doc_id").alias("of_doc"), F.array(F.struct("h1", "h2")).alias("gone")).limit(0)
     else:
         common = seen.where(F.col("n_docs") >= min_docs)
         drops = (held.join(common, HASH).where(F.col("doc_id") < F.col("last_doc"))
