@@ -31,11 +31,12 @@ def approx_distinct_players_per_champion(participants: DataFrame,
 def approx_daily_active_players(participants: DataFrame, match_result: DataFrame,
                                 rsd: float = DISTINCT_RSD) -> DataFrame:
     """Per UTC day of a stored match: exact matches and estimated distinct players."""
-    rows = with_header(participants, match_result, [], ["gameCreation"])
-    return (rows.withColumn("day", epoch_ms_date("gameCreation"))
-            .groupBy("day")
-            .agg(F.count_distinct("matchId").alias("games"),
-                 F.approx_count_distinct("puuid", rsd).alias("players")))
+    rows = (with_header(participants, match_result, [], ["gameCreation"])
+            .select("matchId", "puuid", epoch_ms_date("gameCreation").alias("day")))
+    # An exact distinct count beside the sketch would build one sketch per match.
+    games = rows.select("day", "matchId").distinct().groupBy("day").agg(F.count(F.lit(1)).alias("games"))
+    players = rows.groupBy(F.col("day").alias("of")).agg(F.approx_count_distinct("puuid", rsd).alias("players"))
+    return games.join(players, F.col("day").eqNullSafe(F.col("of"))).select("day", "games", "players")
 
 
 def game_duration_quantiles(match_result: DataFrame,

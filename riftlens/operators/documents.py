@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from riftlens.schemas import HEADER_FIELDS, PARTICIPANT_FIELDS, TEAM_FIELDS
 from riftlens.session import shared_root
-from riftlens.sources.responses import accepted, body_digest
+from riftlens.sources.responses import accepted, body_digest, one_value
 
 OBJ = T.MapType(T.StringType(), T.StringType())
 TEAMS = T.ArrayType(T.StructType([
@@ -53,7 +53,7 @@ def parse_documents(responses: DataFrame) -> DataFrame:
     """
     docs = accepted(responses, "match").select(
         "key", "fetched_at", "body", body_digest().alias("_digest"),
-        F.from_json("body", OBJ).alias("doc"))
+        one_value("body", OBJ).alias("doc"))
     docs = docs.withColumn("meta", F.from_json(F.col("doc")["metadata"], OBJ)) \
                .withColumn("info", F.from_json(F.col("doc")["info"], OBJ))
     return docs.select(
@@ -128,11 +128,14 @@ def quarantine(responses: DataFrame, checked: DataFrame | None = None) -> DataFr
     """Invalid documents whole, with the reason, for the quarantine table."""
     checked = checked_documents(responses) if checked is None else checked
     bad = (checked.where(F.col("reason").isNotNull())
-           .select("key", "fetched_at", "_digest", "reason").distinct())
+           .select(F.col("key").alias("_k"), F.col("fetched_at").alias("_t"),
+                   F.col("_digest").alias("_d"), "reason").distinct())
     raw = accepted(responses, "match").select("key", "fetched_at", "body",
                                               body_digest().alias("_digest"))
-    return (raw.join(bad, ["key", "fetched_at", "_digest"])
-            .dropDuplicates(["key", "fetched_at", "_digest"])
+    # A document without body has no digest, so NULL meets NULL.
+    same = (F.col("key").eqNullSafe(F.col("_k")) & F.col("fetched_at").eqNullSafe(F.col("_t"))
+            & F.col("_digest").eqNullSafe(F.col("_d")))
+    return (raw.join(bad, same).dropDuplicates(["key", "fetched_at", "_digest"])
             .select("key", "fetched_at", "body", "reason"))
 
 

@@ -3,12 +3,7 @@
 Two players are linked when they played on the same team in at least
 ``min_matches`` distinct matches.  Pairs are counted by a self join of the
 (match, team) groups; a team has at most five players in this game, so a
-group yields at most ten pairs.  Components are found by iterated
-minimum-label propagation with pointer jumping: every round each player takes
-the smallest label among itself and its neighbours, then the label of its
-label.  The rounds needed grow with the logarithm of a component's diameter,
-and each round's labels are checkpointed to the cluster's shared folder, so
-lineage stays short and a lost executor only costs the current round.
+group yields at most ten pairs.
 """
 
 from __future__ import annotations
@@ -16,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riftlens.operators.components import connected_components
 from riftlens.operators.matches import distinct_rows
 
 MIN_SHARED_MATCHES = 3
-MAX_ROUNDS = 200
 
 
 def teammate_links(participants: DataFrame, min_matches: int = MIN_SHARED_MATCHES) -> DataFrame:
@@ -31,42 +26,14 @@ def teammate_links(participants: DataFrame, min_matches: int = MIN_SHARED_MATCHE
                    & (F.col("a.teamId") == F.col("b.teamId"))
                    & (F.col("a.puuid") < F.col("b.puuid")))
     counts = pairs.groupBy(F.col("a.puuid").alias("src"), F.col("b.puuid").alias("dst")).agg(
-        F.count_distinct("a.matchId").alias("shared"))
+        F.count(F.lit(1)).alias("shared"))
     return counts.where(F.col("shared") >= min_matches).select("src", "dst")
 
 
-def connected_components(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, component) for every node of the links; component = smallest node id in it."""
-    edges = links.select("src", "dst").unionByName(
-        links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).persist()
-    labels = (edges.groupBy("src").agg(F.min("dst").alias("m"))
-              .select(F.col("src").alias("node"), F.least("src", "m").alias("label")))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        spread = (edges.join(labels.withColumnRenamed("node", "dst")
-                             .withColumnRenamed("label", "nlabel"), "dst")
-                  .groupBy(F.col("src").alias("node")).agg(F.min("nlabel").alias("nmin")))
-        step = (labels.join(spread, "node", "left")
-                .select("node", F.least("label", F.coalesce("nmin", "label")).alias("label")))
-        jump = (step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.node"), "left")
-                .select(F.col("s.node").alias("node"),
-                        F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label")))
-                        .alias("label")))
-        jump = jump.checkpoint()
-        changed = (jump.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jump
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    edges.unpersist()
-    return labels.withColumnRenamed("node", "puuid").withColumnRenamed("label", "component")
-
-
 def coplay_components(participants: DataFrame,
                       min_matches: int = MIN_SHARED_MATCHES) -> DataFrame:
     """Each linked player's component (its smallest puuid) and the component's size."""
-    comp = connected_components(teammate_links(participants, min_matches))
+    comp = (connected_components(teammate_links(participants, min_matches))
+            .withColumnRenamed("node", "puuid"))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select("puuid", "component", "size")

@@ -3,10 +3,10 @@
 Model: a team's strength is the mean rating of its players, and the chance
 that a team beats the other is the logistic function of the strength gap
 (a Bradley-Terry model on teams).  Ratings are fitted by full-batch gradient
-ascent on the log-likelihood with a small L2 pull towards zero: every round
-computes each match's predicted result from the current ratings, spreads the
-prediction error back to the match's players, and steps each rating by its
-mean error.  Ratings stay distributed (one row per player); each round is a
+ascent with momentum on the log-likelihood with a small L2 pull towards zero:
+every round computes each match's predicted result from the current ratings,
+spreads the prediction error back to the match's players, and moves each rating
+by its mean error.  The fit ends when no rating is pulled any more.  Ratings stay distributed (one row per player); each round is a
 few joins and aggregations; the participant rows are kept clustered by player
 and by match, so a round shuffles only the ratings, the rated rows and the
 gradients, never the stored games.  Ratings are checkpointed to the shared
@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from riftlens.operators.matches import distinct_rows
 
-ROUNDS = 20
-STEP = 1.0
+STEP = 4.0
+MOMENTUM = 0.7
 L2 = 0.01
+# The fit ends when no rating's gradient is larger.
+TOLERANCE = 1e-3
 
 
 def team_games(participants: DataFrame) -> DataFrame:
@@ -54,47 +56,57 @@ def _match_errors(games: DataFrame, ratings: DataFrame) -> DataFrame:
 CHECKPOINT_EVERY = 5
 
 
-def fit_ratings(games: DataFrame, rounds: int = ROUNDS, step: float = STEP,
-                l2: float = L2) -> DataFrame:
-    """(puuid, rating) after ``rounds`` gradient steps from all-zero ratings.
+def fit_ratings(games: DataFrame, step: float = STEP, l2: float = L2,
+                tolerance: float = TOLERANCE) -> DataFrame:
+    """(puuid, rating), settled to ``tolerance`` from all-zero ratings.
 
-    A player's gradient is the mean, over their games, of their side's
-    result minus its predicted chance.  Ratings are cached every round and
-    checkpointed to the shared folder every few rounds.
+    A player's gradient is the mean, over their games, of their side's result
+    minus its predicted chance, less the pull towards zero.  Should gradients
+    grow well past their smallest value, the step is halved.
     """
     # The games are kept twice, clustered by player and by match, so each round
     # only shuffles the rated rows (to their match) and the gradients (to their
     # player); ratings stay clustered by player from round to round.
     by_player = games.repartition("puuid").persist()
     by_match = games.repartition("matchId").persist()
-    ratings = (by_player.select("puuid").distinct().withColumn("rating", F.lit(0.0))
-               .repartition("puuid").checkpoint())
-    cached = []
-    for i in range(rounds):
-        err = _match_errors(by_player, ratings)
+    state = (by_player.select("puuid").distinct()
+             .select("puuid", F.lit(0.0).alias("rating"), F.lit(0.0).alias("speed"), F.lit(0.0).alias("pull"))
+             .repartition("puuid").checkpoint())
+    cached: list[DataFrame] = []
+    done, best = 0, float("inf")
+    while True:
+        err = _match_errors(by_player, state.select("puuid", "rating"))
         grads = (by_match.join(err, "matchId").groupBy("puuid")
                  .agg(F.avg(F.col("side") * F.col("err")).alias("g")))
-        ratings = (ratings.join(grads, "puuid", "left")
-                   .select("puuid", (F.col("rating") * F.lit(1.0 - step * l2)
-                                     + F.lit(step) * F.coalesce(F.col("g"), F.lit(0.0)))
-                           .alias("rating")))
-        if (i + 1) % CHECKPOINT_EVERY == 0:
-            ratings = ratings.checkpoint()
+        pull = F.coalesce(F.col("g"), F.lit(0.0)) - l2 * F.col("rating")
+        speed = MOMENTUM * F.col("speed") + step * F.col("pull")
+        state = (state.drop("pull").join(grads, "puuid", "left").withColumn("pull", pull)
+                 .select("puuid", (F.col("rating") + speed).alias("rating"), speed.alias("speed"), "pull"))
+        done += 1
+        if done % CHECKPOINT_EVERY == 0:
+            state = state.checkpoint()
             for c in cached:
                 c.unpersist()
             cached = []
         else:
-            ratings = ratings.persist()
-            cached.append(ratings)
-    by_player.unpersist()
-    by_match.unpersist()
-    return ratings
-
-
-def player_skill_ratings(participants: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+            state = state.persist()
+            cached.append(state)
+        largest = state.agg(F.max(F.abs("pull"))).first()[0]
+        if largest is None or largest < tolerance:
+            break
+        if largest > 4 * best:
+            step, best = step / 2, largest
+        best = min(best, largest)
+    state = state.select("puuid", "rating").checkpoint()
+    for c in [*cached, by_player, by_match]:
+        c.unpersist()
+    return state
+
+
+def player_skill_ratings(participants: DataFrame) -> DataFrame:
     """Every player's fitted rating with their games and wins."""
     games = team_games(participants)
-    ratings = fit_ratings(games, rounds)
+    ratings = fit_ratings(games)
     record = games.groupBy("puuid").agg(F.count(F.lit(1)).alias("games"),
                                         F.sum("won").cast("long").alias("wins"))
     return ratings.join(record, "puuid").select("puuid", "rating", "games", "wins")

@@ -15,9 +15,6 @@ from riftlens.functions.columns import ntz_hour_text
 
 ROSTER_SIZE = 300
 
-# Rosters up to this many players are shipped whole to every task.
-BROADCAST_ROSTER_LIMIT = 200_000
-
 
 def newest(df: DataFrame, n: int | None, key: str, ts: str = "regDate") -> DataFrame:
     """The ``n`` rows with the latest ``ts`` (ties: ``key`` ascending); all if n is None."""
@@ -40,11 +37,10 @@ def roster(profiles: DataFrame, roster_size: int | None = ROSTER_SIZE) -> DataFr
 def in_roster(rows: DataFrame, roster_df: DataFrame, roster_size: int | None) -> DataFrame:
     """Rows whose puuid is in the roster (a semi join).
 
-    A roster of bounded size is broadcast, so the fact side is not shuffled;
-    an unbounded roster is left to the planner, which broadcasts it at run
-    time only when its measured size is below the broadcast threshold.
+    The default roster holds at most ROSTER_SIZE players and is broadcast, so
+    the fact side is not shuffled; any larger one is left to the planner.
     """
-    if roster_size is not None and roster_size <= BROADCAST_ROSTER_LIMIT:
+    if roster_size is not None and roster_size <= ROSTER_SIZE:
         roster_df = F.broadcast(roster_df)
     return rows.join(roster_df, "puuid", "left_semi").select(*rows.columns)
 

@@ -106,8 +106,10 @@ def quarantine_documents(store: TableStore, responses: DataFrame,
     """Append invalid documents, whole and with the reason, to the quarantine table."""
     bad = documents.quarantine(responses, checked)
     if store.has("quarantine"):
-        bad = bad.join(store.read("quarantine").select("key", "fetched_at"),
-                       ["key", "fetched_at"], "left_anti")
+        known = store.read("quarantine").select(
+            F.col("key").alias("k"), F.col("fetched_at").alias("t"), resp.body_digest().alias("d"))
+        bad = bad.join(known, F.col("key").eqNullSafe(F.col("k")) & F.col("fetched_at").eqNullSafe(F.col("t"))
+                       & resp.body_digest().eqNullSafe(F.col("d")), "left_anti")
     return store.append("quarantine", bad)
 
 

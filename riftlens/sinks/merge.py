@@ -15,25 +15,13 @@ from riftlens.functions.columns import instant_to_utc_ntz
 from riftlens.schemas import LADDER_ENTRY_FIELDS, SUMMONERS_PUUID
 
 
-# Batches with at most this many distinct keys are shipped whole to every task.
-BROADCAST_KEYS = 2_000_000
-
-
 def new_rows(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """Batch rows whose key is not in the target, one per key.
 
-    A run's batch is small next to the stored table, so its keys are counted
-    and, below ``BROADCAST_KEYS``, broadcast into a semi join that narrows the
-    stored table's key columns to the batch's keys without shuffling them;
-    the anti join then only sees those few rows.  A larger batch takes the
-    ordinary shuffled joins.
+    Only the target's key columns are read; how they meet the batch is left to
+    the planner, which ships the smaller side whole when its size allows.
     """
-    batch = batch.dropDuplicates(keys)
-    batch_keys = batch.select(*keys)
-    if batch_keys.count() <= BROADCAST_KEYS:
-        batch_keys = F.broadcast(batch_keys)
-    present = target.select(*keys).join(batch_keys, keys, "left_semi")
-    return batch.join(present, keys, "left_anti")
+    return batch.dropDuplicates(keys).join(target.select(*keys), keys, "left_anti")
 
 
 def insert_if_absent(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:

@@ -5,13 +5,15 @@ folders).  ``append`` adds a part to the current version, ``replace`` starts a
 new version, ``attach`` registers an existing Parquet dataset as a table
 without copying it.  A commit is one small JSON record appended to
 ``<root>/_commits`` after the part's write job has finished, so readers see
-either the previous state or the new one, never a half-written table.  The
-store assumes one writer at a time.  Old versions are left in place; clearing
+either the previous state or the new one, never a half-written table.  Every
+write goes to a folder of its own, so one that stopped before its commit is
+never seen and never stands in the way of the next.  The store assumes one writer at a time.  Old versions are left in place; clearing
 them is a retention decision for whoever runs the store.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -88,6 +90,9 @@ class TableStore:
         if new:
             self._commit_all(new)
 
+    def _new_folder(self, table: str, version: int, part: int) -> str:
+        return f"{self.root}/{table}/v{version:06d}/p{part:06d}-{uuid.uuid4().hex[:12]}"
+
     def _write(self, df: DataFrame, path: str, partition_by: list[str] | None) -> None:
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -99,7 +104,7 @@ class TableStore:
         v, parts = self._current(table)
         v = max(v, 1)
         p = (max(n for n, _ in parts) + 1) if parts else 1
-        path = f"{self.root}/{table}/v{v:06d}/p{p:06d}"
+        path = self._new_folder(table, v, p)
         self._write(df, path, None)
         self._commit(table, v, p, path)
         return self._read_path(path, schema or df.schema)
@@ -108,7 +113,7 @@ class TableStore:
                 schema: T.StructType | None = None) -> DataFrame:
         """Write ``df`` as a new version of ``table``; returns it as written."""
         v = self._current(table)[0] + 1
-        path = f"{self.root}/{table}/v{v:06d}/p000001"
+        path = self._new_folder(table, v, 1)
         self._write(df, path, partition_by)
         self._commit(table, v, 1, path)
         return self._read_path(path, None if partition_by else (schema or df.schema))
@@ -124,7 +129,7 @@ class TableStore:
         entries, out = [], {}
         for name, df in tables.items():
             v = self._current(name)[0] + 1
-            path = f"{self.root}/{name}/v{v:06d}/p000001"
+            path = self._new_folder(name, v, 1)
             parts = partition_by.get(name)
             self._write(df, path, parts)
             entries.append((name, v, 1, path))

@@ -45,6 +45,17 @@ def body_digest(body: str | Column = "body") -> Column:
     return F.sha2(F.col(body) if isinstance(body, str) else body, 256)
 
 
+def one_value(body: str | Column, schema: T.DataType) -> Column:
+    """The body's JSON value, or NULL unless the body is that one value and nothing else.
+
+    The JSON reader stops after the first value; read as an array, text after it
+    is an error or a second element.
+    """
+    body = F.col(body) if isinstance(body, str) else body
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(schema))
+    return F.get(F.get(F.filter(F.array(values), lambda v: F.size(v) == 1), F.lit(0)), F.lit(0))
+
+
 def response_triage(responses: DataFrame) -> DataFrame:
     """One row per (kind, key): accepted, retry or failed, with attempt counts and times.
 
@@ -75,7 +86,7 @@ def ladder_entries(responses: DataFrame) -> DataFrame:
     """One row per entry of each accepted ladder response, with its 1-based position."""
     docs = accepted(responses, "ladder").select(
         "key", "fetched_at", body_digest().alias("_digest"),
-        F.from_json("body", LADDER_BODY).alias("doc"))
+        one_value("body", LADDER_BODY).alias("doc"))
     rows = docs.select(
         "key", "fetched_at", "_digest", F.col("doc.leagueId").alias("leagueId"),
         F.posexplode("doc.entries").alias("_pos", "e"))
@@ -92,7 +103,7 @@ _PROFILE_KEYS = [n for n, _ in PROFILE_FIELDS]
 
 def parsed_profiles(responses: DataFrame) -> DataFrame:
     """Accepted profile responses with the known fields typed and the rest kept as text."""
-    m = F.from_json("body", T.MapType(T.StringType(), T.StringType()))
+    m = one_value("body", T.MapType(T.StringType(), T.StringType()))
     docs = accepted(responses, "profile").select("key", "fetched_at", m.alias("m"))
     known = F.array(*[F.lit(k) for k in _PROFILE_KEYS])
     fields = [F.col("m")[n].try_cast(t).alias(n) for n, t in PROFILE_FIELDS]
@@ -113,9 +124,16 @@ def player_profiles(responses: DataFrame) -> DataFrame:
     return best.select("puuid", *[F.col(f"b.{c}").alias(c) for c in cols])
 
 
+_JSON_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_TEXT_ARRAY = rf"^\s*\[\s*(?:{_JSON_TEXT}\s*(?:,\s*{_JSON_TEXT}\s*)*+)?\]\s*$"
+
+
 def match_id_lists(responses: DataFrame) -> DataFrame:
-    """One row per listed match id of each accepted id-list response (0-based position)."""
-    ids = F.from_json("body", T.ArrayType(T.StringType()))
+    """One row per listed match id of each accepted id-list response (0-based position).
+
+    Bodies that are not a JSON array of strings, and only that, give no rows.
+    """
+    ids = F.when(F.col("body").rlike(_TEXT_ARRAY), F.from_json("body", T.ArrayType(T.StringType())))
     docs = accepted(responses, "match_ids").select(
         F.col("key").alias("puuid"), "fetched_at", ids.alias("ids"))
     rows = docs.select("puuid", "fetched_at", F.posexplode("ids").alias("position", "matchId"))

@@ -8,9 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from riftlens.operators import documents
 from riftlens.plans import jobs
 from riftlens.schemas import API_RESPONSES
 from riftlens.sinks.store import TableStore
+from riftlens.sources import responses as responses_of
 from riftlens.sources import tables
 from riftlens.streaming import ingest
 
@@ -51,7 +53,6 @@ def test_ingest_rerun_and_resume(spark, sf001, scratch):
     assert counts(once) == first
     # Stopped after the participant rows were stored: the next run completes the headers.
     resumed = new_store(spark, f"{scratch}/resumed", sf001)
-    from riftlens.operators import documents
     jobs.insert_participants(resumed, documents.chosen_documents(responses))
     jobs.hourly_match_ingest(resumed, responses)
     assert snapshot(resumed, "match_result") == snapshot(once, "match_result")
@@ -224,3 +225,57 @@ def test_extra_profile_keys_survive_later_refreshes(spark, sf001, scratch):
     jobs.daily_roster_refresh(store, batch2)
     kept = jobs.stored(store, "summoners_puuid").where(F.col("puuid") == body["puuid"]).collect()
     assert len(kept) == 1 and kept[0].name == "renamed" and kept[0].extra == {"tagLine": "EUW"}
+
+
+class Stopped(Exception):
+    pass
+
+
+def stop_before_commit(store):
+    """Make the store's next commit fail, as if the process had been stopped there."""
+    commit = store._commit_all
+
+    def fail(entries):
+        store._commit_all = commit
+        raise Stopped
+
+    store._commit_all = fail
+
+
+def test_writes_survive_a_stop_before_their_commit(spark, scratch):
+    df = spark.range(3)
+    for write in (lambda s: s.append("t", df), lambda s: s.replace("t", df), lambda s: s.replace_all({"t": df})):
+        store = TableStore(spark, f"{scratch}/{len(os.listdir(scratch))}")
+        store.append("t", spark.range(1))
+        stop_before_commit(store)
+        with pytest.raises(Stopped):
+            write(store)
+        again = TableStore(spark, store.root)
+        assert again.read("t").count() == 1
+        write(again)
+        assert TableStore(spark, store.root).read("t").count() in (3, 4)
+
+
+def test_invalid_documents_are_all_quarantined_once(spark, odd, scratch):
+    landed = tables.responses(spark, odd)
+    first = landed.where("kind = 'match' and status = 200").limit(1)
+    # Made-up invalid bodies: no body, and two different ones of one key and time.
+    more = (first.withColumn("body", F.explode(F.array(F.lit(None).cast("string"), F.lit("{"), F.lit("{}}x")))))
+    landed = landed.unionByName(more.select(*landed.columns))
+    store = new_store(spark, scratch, odd)
+    for _ in range(2):
+        jobs.quarantine_documents(store, landed)
+    kept = store.read("quarantine")
+    bad = documents.validate_match_documents(landed)
+    assert kept.select("key", "fetched_at", "reason").distinct().count() == bad.count()
+    assert kept.count() == kept.distinct().count() >= bad.count() + 2
+
+
+def test_bodies_must_be_one_value(spark):
+    # Made-up bodies with text after the JSON value, or elements that are no strings.
+    rows = [("match_ids", str(i), 200, body) for i, body in enumerate(
+        ['["A","B"]', ' [ ] ', '["A",5]', '["A"]x', '["A",{"a":1}]', '["q\\"]"]', None])]
+    df = spark.createDataFrame(rows, "kind string, key string, status int, body string").withColumn(
+        "fetched_at", F.current_timestamp())
+    got = sorted((r.puuid, r.matchId) for r in responses_of.match_id_lists(df).collect())
+    assert got == [("0", "A"), ("0", "B"), ("5", 'q"]')]

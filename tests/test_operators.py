@@ -1,12 +1,15 @@
 """Operators on small hand-built rows, including odd ones, against exact expectations."""
 
+import math
 import os
 import random
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from riftlens.operators import approx, graph, model, rating, ranking, roster
+from riftlens.operators.components import connected_components
 from riftlens.sources import fetch, tables
 
 COHORT_SCHEMA = ("matchId string, puuid string, teamPosition string, championId bigint, "
@@ -90,8 +93,11 @@ def test_components_match_union_find(spark):
         edges.add((min(a, b), max(a, b)))
     # A long chain, to need several rounds.
     edges |= {(f"c{i:03d}", f"c{i + 1:03d}") for i in range(40)}
+    # A longer one whose two smallest ids stand at its ends.
+    chain = ["d0000", *(f"d{i:04d}" for i in range(2, 1000)), "d0001"]
+    edges |= {(min(a, b), max(a, b)) for a, b in zip(chain, chain[1:])}
     links = spark.createDataFrame(sorted(edges), "src string, dst string")
-    got = {r.puuid: r.component for r in graph.connected_components(links).collect()}
+    got = {r.node: r.component for r in connected_components(links).collect()}
     assert got == brute_components(edges)
 
 
@@ -118,8 +124,20 @@ def test_ratings_rank_the_stronger_player(spark):
         for p in others[4:]:
             rows.append((f"M{m}", p, 200, False))
     df = spark.createDataFrame(rows, "matchId string, puuid string, teamId bigint, win boolean")
-    got = {r.puuid: r.rating for r in rating.player_skill_ratings(df, rounds=15).collect()}
+    got = {r.puuid: r.rating for r in rating.player_skill_ratings(df).collect()}
     assert max(got, key=got.get) == "ace"
+    # Settled: at the fitted ratings every player's mean error equals the pull towards zero.
+    teams = {}
+    for m, p, team, _ in rows:
+        teams.setdefault(m, {}).setdefault(team, []).append(p)
+    errors = {p: [] for p in got}
+    for sides in teams.values():
+        gap = sum(got[p] for p in sides[100]) / 5 - sum(got[p] for p in sides[200]) / 5
+        miss = 1 - 1 / (1 + math.exp(-gap))
+        for team, sign in ((100, 1), (200, -1)):
+            for p in sides[team]:
+                errors[p].append(sign * miss)
+    assert all(abs(sum(e) / len(e) - rating.L2 * got[p]) < 0.01 for p, e in errors.items())
 
 
 def test_win_model_learns_a_strong_pick(spark):
@@ -191,7 +209,9 @@ def test_odd_tables_run(spark, odd):
     assert os.path.exists(os.path.join(odd, "match_by_summoners.parquet"))
     best = ranking.best_champions(roster.cohort(tables.participants(spark, odd),
                                                 tables.profiles(spark, odd)))
-    assert best.count() >= 0
+    rows = best.collect()
+    assert len({(r.teamPosition, r["rank"]) for r in rows}) == len(rows)
+    assert all(1 <= r["rank"] <= 5 and r["count"] >= 30 for r in rows)
 
 
 def brute_sessions(games, gap):
@@ -256,10 +276,8 @@ def test_coplay_components_on_stored_rows(spark, name):
 
 
 def test_models_cover_every_match(spark, sf001):
-    import math
-
     parts = tables.participants(spark, sf001)
-    fitted = rating.player_skill_ratings(parts, rounds=5)
+    fitted = rating.player_skill_ratings(parts)
     rated = fitted.collect()
     chances = rating.predicted_win_rate(parts, fitted.select("puuid", "rating")).collect()
     assert chances and all(0.0 < r.p_win < 1.0 and r.won in (0.0, 1.0) for r in chances)
@@ -270,3 +288,17 @@ def test_models_cover_every_match(spark, sf001):
     scored = model.win_prediction_model(parts).collect()
     assert len(scored) == len({r.matchId for r in scored}) == games
     assert all(0.0 <= r.win_probability <= 1.0 for r in scored)
+
+
+def test_daily_players_near_exact_counts(spark, sf001):
+    parts, heads = tables.participants(spark, sf001), tables.match_result(spark, sf001)
+    got = {r.day: (r.games, r.players) for r in approx.approx_daily_active_players(parts, heads).collect()}
+    days = {r.matchId: datetime.fromtimestamp(r.gameCreation / 1000, timezone.utc).date()
+            for r in heads.collect()}
+    matches, players = {}, {}
+    for r in parts.select("matchId", "puuid").distinct().collect():
+        if r.matchId in days:
+            matches.setdefault(days[r.matchId], set()).add(r.matchId)
+            players.setdefault(days[r.matchId], set()).add(r.puuid)
+    assert {d: g for d, (g, _) in got.items()} == {d: len(m) for d, m in matches.items()}
+    assert all(abs(p - len(players[d])) <= 0.05 * len(players[d]) + 1 for d, (_, p) in got.items())

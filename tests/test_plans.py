@@ -1,6 +1,8 @@
 """Physical plans: pruned scans, a broadcast roster, no Python in the hot path."""
 
+from riftlens.operators import ranking, roster
 from riftlens.plans import champions, reports
+from riftlens.sources import tables
 
 
 def plan_of(df) -> str:
@@ -8,15 +10,23 @@ def plan_of(df) -> str:
 
 
 def test_flagship_plan(spark, sf001):
-    plan = plan_of(champions.best_champions(spark, sf001))
+    cohort = roster.cohort(tables.participants(spark, sf001), tables.profiles(spark, sf001),
+                           columns=ranking.RANKING_COLUMNS)
+    plan = plan_of(ranking.champion_groups(cohort))
     # The roster is shipped to the tasks; the participant table is not shuffled for it.
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
-    # Only the columns the ranking reads come off the participant scan.
-    scan = [line for line in plan.splitlines() if "match_by_summoners" in line][0]
-    assert "perks" not in scan and "goldEarned" not in scan
-    assert "championId" in scan and "bansChampionId" in scan
+    # One scan, with only the columns the ranking reads.
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "match_by_summoners" in line]
+    assert len(scans) == 1
+    assert "perks" not in scans[0] and "goldEarned" not in scans[0]
+    assert "championId" in scans[0] and "bansChampionId" in scans[0]
     # No Python evaluation.
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+    # What follows reads the kept groups, not the participants again.
+    for fn in (champions.best_champions, champions.best_champions_all_players, champions.ban_rate,
+               reports.best_champions_by_patch):
+        rest = plan_of(fn(spark, sf001))
+        assert "match_by_summoners" not in rest and "EvalPython" not in rest, fn.__name__
 
 
 def test_reports_stay_in_the_jvm(spark, sf001):
