@@ -14,10 +14,12 @@ there without copying them, and run the job.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riftlens.functions.columns import POSITIONS
 from riftlens.operators import documents, events, ranking, roster
 from riftlens.schemas import (MATCH_BY_SUMMONERS, MATCH_RESULT, SUMMONERS, SUMMONERS_PUUID_KEPT,
                               TABLE_SCHEMAS)
@@ -113,13 +115,18 @@ def quarantine_documents(store: TableStore, responses: DataFrame,
     return store.append("quarantine", bad)
 
 
-def hourly_match_ingest(store: TableStore, responses: DataFrame) -> DataFrame:
+def hourly_match_ingest(store: TableStore, responses: DataFrame, strict: bool = False) -> DataFrame:
     """Store each new valid match once: participant rows first, then the header.
 
-    Invalid documents go to the quarantine table.  Returns the header rows
-    added by this run.
+    Invalid documents go to the quarantine table; with ``strict`` they stop the
+    job instead, before anything is stored.  Returns the header rows added by
+    this run.
     """
     checked = documents.checked_documents(responses)
+    if strict:
+        bad = checked.where(F.col("reason").isNotNull()).select("key", "reason").first()
+        if bad:
+            raise ValueError(f"invalid match document {bad['key']}: {bad['reason']}")
     quarantine_documents(store, responses, checked)
     # Both inserts read the chosen documents: materialize the choice once.
     docs = documents.chosen_documents(responses, checked).checkpoint()
@@ -170,6 +177,34 @@ def hourly_champion_ranking(store: TableStore, run_ts: datetime | None = None,
     return written["best_champions"]
 
 
+def json_snapshots(store: TableStore, position: int | None = None,
+                   roster_size: int = roster.ROSTER_SIZE) -> DataFrame:
+    """Publish every serving table as JSON and return what readers get, field by field.
+
+    ``position`` publishes the ranking of one position only, 1 (TOP) to 5
+    (UTILITY).  All snapshots are committed together, empty ones included.
+    Returns snapshot, record (the row's key as text), field, text and number;
+    truth values read as 1 and 0.
+    """
+    cohort = roster.cohort(stored(store, "match_by_summoners"), stored(store, "summoners_puuid"),
+                           roster_size).persist()
+    best = ranking.best_champions(cohort).persist()
+    ranked = ranking.position_snapshots(best)
+    if position is not None:
+        name = f"best_{POSITIONS[position - 1]}"
+        ranked = {name: ranked[name]}
+    published = {"ranking_table": (roster.ladder_snapshot(stored(store, "summoners"), roster_size), ["summonerId"]),
+                 "champion_table": (ranking.champion_table(cohort), ["matchId", "puuid"]),
+                 "champion_ban_table": (ranking.ban_rate(cohort), ["bansChampionId"]),
+                 **{name: (df, ["rank"]) for name, df in ranked.items()}}
+    written = store.replace_all({name: exports.to_json_rows(df) for name, (df, _) in published.items()})
+    best.unpersist()
+    cohort.unpersist()
+    return reduce(DataFrame.unionByName, (
+        exports.fields(exports.from_json_rows(written[name], df.schema), keys)
+        .select(F.lit(name).alias("snapshot"), "*") for name, (df, keys) in published.items()))
+
+
 # Maintenance ------------------------------------------------------------------------
 
 def stored_match_compaction(store: TableStore) -> DataFrame:
@@ -234,6 +269,10 @@ def run_hourly_champion_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_champion_ranking(open_store(spark, folder, "hourly_champion_ranking"))
 
 
+def run_json_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return json_snapshots(open_store(spark, folder, "json_snapshots"))
+
+
 def run_export_per_player(spark: SparkSession, folder: str) -> DataFrame:
     """Write the per-player export and summarize it as read back, one row per folder."""
     store = open_store(spark, folder, "export_per_player")

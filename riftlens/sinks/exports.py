@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riftlens.schemas import MATCH_BY_SUMMONERS
@@ -48,11 +48,6 @@ def refresh_time(spark, run_ts: datetime) -> DataFrame:
     return spark.createDataFrame([(utc_text(run_ts),)], "last_updated string")
 
 
-def publish_refresh_time(store: TableStore, run_ts: datetime, name: str = "last_updated") -> DataFrame:
-    """Publish the refresh time of a run as a one-row table."""
-    return store.replace(name, refresh_time(store.spark, run_ts))
-
-
 def player_rows(store: TableStore, puuid: str, name: str = "summoners_match") -> DataFrame:
     """One player's rows from the per-player export, in the stored column order.
 
@@ -81,3 +76,14 @@ def from_json_rows(df: DataFrame, schema) -> DataFrame:
 def publish_json(store: TableStore, name: str, df: DataFrame) -> DataFrame:
     """Replace a published snapshot stored as JSON row texts; returns it as written."""
     return store.replace(name, to_json_rows(df))
+
+
+def fields(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per row and column: record (its keys joined by '/'), field, text, number."""
+    def cell(name: str, kind: str) -> Column:
+        return F.struct(F.lit(name).alias("field"),
+                        (F.col(name) if kind == "string" else F.lit(None)).cast("string").alias("text"),
+                        (F.lit(None) if kind == "string" else F.col(name)).cast("double").alias("number"))
+
+    return (df.select(F.concat_ws("/", *keys).alias("record"), F.explode(F.array(*[cell(*c) for c in df.dtypes])).alias("c"))
+            .select("record", "c.field", "c.text", "c.number"))

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from riftlens.operators import documents
+from riftlens.operators import documents, ranking, roster
 from riftlens.plans import jobs
 from riftlens.schemas import API_RESPONSES
 from riftlens.sinks.store import TableStore
@@ -279,3 +279,32 @@ def test_bodies_must_be_one_value(spark):
         "fetched_at", F.current_timestamp())
     got = sorted((r.puuid, r.matchId) for r in responses_of.match_id_lists(df).collect())
     assert got == [("0", "A"), ("0", "B"), ("5", 'q"]')]
+
+
+def test_json_snapshots_read_back_every_field(spark, sf001, scratch):
+    store = new_store(spark, scratch, sf001)
+    got = {}
+    for r in jobs.json_snapshots(store).collect():
+        assert (r.snapshot, r.record, r.field) not in got
+        got[r.snapshot, r.record, r.field] = r.text if r.text is not None else r.number
+    want = {("ranking_table", r.summonerId, c): r[c] for r in roster.ladder_snapshot(
+        jobs.stored(store, "summoners")).collect() for c in r.asDict()}
+    cohort = roster.cohort(jobs.stored(store, "match_by_summoners"), jobs.stored(store, "summoners_puuid"))
+    want |= {("champion_table", f"{r.matchId}/{r.puuid}", c): r[c]
+             for r in ranking.champion_table(cohort).collect() for c in r.asDict()}
+    want |= {("champion_ban_table", str(r.bansChampionId), c): r[c]
+             for r in ranking.ban_rate(cohort).collect() for c in r.asDict()}
+    want |= {(f"best_{r.teamPosition}", str(r["rank"]), c): r[c]
+             for r in ranking.best_champions(cohort).collect() for c in r.asDict()}
+    assert got.keys() == want.keys()
+    assert all(got[k] == (pytest.approx(v) if isinstance(v, float) else v) for k, v in want.items())
+    one = jobs.json_snapshots(store, position=1).select("snapshot").distinct().collect()
+    assert not {r.snapshot for r in one} & {"best_JUNGLE", "best_MIDDLE", "best_BOTTOM", "best_UTILITY"}
+
+
+def test_strict_ingest_stops_before_storing(spark, odd, scratch):
+    store = new_store(spark, scratch, odd)
+    before = counts(store)
+    with pytest.raises(ValueError, match="invalid match document"):
+        jobs.hourly_match_ingest(store, tables.responses(spark, odd), strict=True)
+    assert counts(store) == before and not store.has("quarantine")
