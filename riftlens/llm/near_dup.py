@@ -6,7 +6,9 @@ into bins and keeps each bin's minimum; empty bins borrow from occupied ones
 similarity says.  Texts that agree in all bins of a band share a bucket.  In
 a bucket every text is compared with a few hubs, the texts with the most bucket
 mates overall, so a large group of copies costs a few stars instead of all
-pairs.  Comparisons use the full shingle sets.
+pairs.  Texts of a large bucket that the stars leave outside its main group may
+still match a text that is no hub, so they are compared, in blocks, with that
+whole group and with each other.  Comparisons use the full shingle sets.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from riftlens.operators.components import connected_components
 BANDS, ROWS = 32, 4
 # Texts of a bucket that all its texts are compared with.
 HUBS = 12
+# Texts that one row holds when whole groups are compared.
+BLOCK = 64
 
 
 def shingle_set(text: str | None, n: int = 5) -> np.ndarray:
@@ -62,6 +66,7 @@ def signature(shingles: np.ndarray, bins: int = BANDS * ROWS) -> np.ndarray:
 
 
 def bands(shingles: np.ndarray) -> np.ndarray:
+    """One bucket number per band of a set's signature."""
     rows = signature(shingles).reshape(BANDS, ROWS)
     out = np.arange(BANDS, dtype=np.uint64)
     for r in range(ROWS):
@@ -95,16 +100,20 @@ def _similar(threshold: int):
     return verify
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) to compare, from (node, bands); at most about HUBS per text and band.
+def shared_buckets(sets: DataFrame) -> DataFrame:
+    """(bucket, node, size) of every bucket with two or more texts, from (node, bands)."""
+    rows = sets.select("node", F.explode("bands").alias("bucket"))
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return rows.join(sizes, "bucket")
+
+
+def star_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) to compare first; at most about HUBS per text and band.
 
     A bucket's hubs are its texts with the largest buckets overall, so the
     copies of one original all meet that original, in whichever bucket.  In a
     bucket of up to HUBS texts every text is a hub, and all pairs meet.
     """
-    rows = sets.select("node", F.explode("bands").alias("bucket"))
-    sizes = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = staged(rows.join(sizes, "bucket"), "shared-buckets")
     score = shared.groupBy("node").agg(F.sum("size").alias("score"))
     best_first = Window.partitionBy("bucket").orderBy(F.desc("score"), "node")
     hubs = (shared.join(score, "node").withColumn("rank", F.row_number().over(best_first))
@@ -117,6 +126,56 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
                     F.when(lead, F.col("hub")).otherwise(F.col("node")).alias("b")).distinct())
 
 
+def _similar_blocks(threshold: int):
+    """Pairs of components that two blocks of texts link."""
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            links = set()
+            for row in batch.itertuples(index=False):
+                sets = [shingle_set(t) for t in row.texts]
+                sizes = np.array([len(s) for s in sets])
+                every, starts = np.concatenate(sets), np.cumsum(sizes) - sizes
+                for text, part in zip(row.asked_texts, row.asked_components):
+                    mine = shingle_set(text)
+                    at = np.minimum(np.searchsorted(mine, every), len(mine) - 1)
+                    both = np.add.reduceat((mine[at] == every).astype(np.int64), starts)
+                    near = 100 * both >= threshold * (sizes + len(mine) - both)
+                    links.update((part, other) for other in np.unique(row.components[near]) if other != part)
+            yield pd.DataFrame(sorted(links), columns=["src", "dst"], dtype="int64")
+    return compare
+
+
+def remaining_links(shared: DataFrame, members: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
+    """Links (src, dst) between components that share a large bucket and hold similar texts.
+
+    ``members`` has node and component as the stars left them, ``texts`` node
+    and text.  In a bucket, the texts outside its largest component are
+    compared with that whole component and with each other.
+    """
+    large = shared.where(F.col("size") > HUBS).select("bucket", "node").join(members, "node")
+    main = (large.groupBy("bucket", "component").count().groupBy("bucket")
+            .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
+            .where("parts > 1"))
+    outside = staged(large.join(main, "bucket").where("component <> main"), "outside-main-groups")
+    asked = (outside.select(F.lit("component").alias("kind"), F.col("main").alias("group"), "node", "component").distinct()
+             .unionByName(outside.select(F.lit("bucket").alias("kind"), F.col("bucket").alias("group"), "node", "component")))
+    groups = outside.select(F.col("main").alias("component")).distinct()
+    held = (members.join(groups, "component")
+            .select(F.lit("component").alias("kind"), F.col("component").alias("group"), "node", "component")
+            .unionByName(asked.where("kind = 'bucket'")))
+
+    def blocks(rows: DataFrame) -> DataFrame:
+        sizes = rows.groupBy("kind", "group").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+        return (rows.join(sizes, ["kind", "group"]).join(texts, "node")
+                .groupBy("kind", "group", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
+                .agg(F.collect_list(F.struct("component", "text")).alias("t"))
+                .select("kind", "group", "block", F.col("t.component").alias("components"), F.col("t.text").alias("texts")))
+
+    both = blocks(held).join(blocks(asked).withColumnsRenamed(
+        {"block": "asked_block", "components": "asked_components", "texts": "asked_texts"}), ["kind", "group"])
+    return both.repartition("kind", "group", "block", "asked_block").mapInPandas(_similar_blocks(threshold), "src long, dst long")
+
+
 def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row.
 
@@ -140,7 +199,8 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
         .select("s1", "s2", F.col("first.doc_id").alias("node_doc"),
                 F.col("first.text_key").alias("text_key"), "bands",
                 F.xxhash64("s1", "s2").alias("node")), "shingle-sets")
-    pairs = staged(candidate_pairs(nodes), "pairs")
+    shared = staged(shared_buckets(nodes), "shared-buckets")
+    pairs = staged(star_pairs(shared), "pairs")
     wanted = (pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
               .join(nodes.select("node", "node_doc", F.col("text_key").alias("key")), "node"))
     # Texts move by merge join at every size, so cost follows the input evenly.
@@ -151,8 +211,11 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
             .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")).hint("merge"), "b"))
     links = both.mapInPandas(_similar(threshold), "a long, b long")
     parts = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    members = nodes.select("s1", "s2", "node", "node_doc").join(parts, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
+    members = staged(nodes.select("s1", "s2", "node", "node_doc").join(parts, "node", "left")
+                     .withColumn("component", F.coalesce("component", "node")), "star-groups")
+    late = remaining_links(shared, members.select("node", "component"), texts, threshold)
+    merged = connected_components(late).toDF("component", "merged")
+    members = members.join(merged, "component", "left").withColumn("component", F.coalesce("merged", "component"))
     smallest = members.groupBy("component").agg(F.min("node_doc").alias("component_id"))
     of_set = members.join(smallest, "component").select("s1", "s2", "component_id")
     return (prints.select("doc_id", "n_shingles", "s1", "s2").join(of_set, ["s1", "s2"], "left")

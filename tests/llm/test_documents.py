@@ -85,6 +85,24 @@ def test_near_duplicates_match_all_pairs(docs, texts):
         assert (got[i].n_shingles, got[i].component_id, got[i].kept) == (len(brute.shingles(t)), want[i], want[i] == i)
 
 
+def test_near_duplicate_of_one_member_of_a_large_group(spark, monkeypatch):
+    """A text similar to a single one of many copies joins them, even if that copy is no hub."""
+    monkeypatch.setattr(near_dup, "HUBS", 1)
+    rng = random.Random(4)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(300)]
+
+    def edited(words, places):
+        return [f"edit{rng.random()}" if i in places else w for i, w in enumerate(words)]
+
+    copies = [edited(base, {rng.randrange(300)}) for _ in range(40)]
+    for start in range(5):
+        far = edited(base, range(10 + start, 290, 70))
+        copies += [far, edited(far, range(30 + start, 290, 45))]
+    texts = [(i, " ".join(words)) for i, words in enumerate(reversed(copies))]
+    got = by_id(near_dup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")))
+    assert {i: row.component_id for i, row in got.items()} == brute.components(texts) == dict.fromkeys(range(50), 0)
+
+
 def test_repeated_passages_match_all_windows(docs, texts):
     got, want = by_id(repeated_text.cut_repeated_text(docs)), brute.removed_words(texts)
     assert {i: (r.n_words, r.n_removed, brute.digest(r.text)) for i, r in got.items()} == want
