@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riftlens.functions.columns import nfc_trim
+from riftlens.functions.columns import instant_to_utc_ntz, nfc_trim
 from riftlens.schemas import SUMMONERS
 
 
@@ -107,3 +107,37 @@ def name_changes(summoners: DataFrame) -> DataFrame:
         F.min_by("name", "regDate").alias("first_name"),
         F.max_by("name", "regDate").alias("last_name"))
     return per.where(F.col("names") >= 2)
+
+
+def ladder_climb(summoners: DataFrame, profiles: DataFrame, participants: DataFrame,
+                 headers: DataFrame) -> DataFrame:
+    """League points won or lost since a player's previous entry, with the games played in between.
+
+    A game belongs to the first entry at or after its end; that entry is found
+    with one window over each player's entries and games together, so no game
+    meets more than one entry.  Games without a header or an end are left out.
+    games and wins are NULL for ladder players without a profile.
+    """
+    entries = summoners.select("summonerId", "regDate", "leaguePoints").distinct()
+    before = Window.partitionBy("summonerId").orderBy("regDate")
+    climbs = (entries.withColumn("previous_regDate", F.lag("regDate").over(before))
+              .withColumn("lp_change", F.col("leaguePoints") - F.lag("leaguePoints").over(before))
+              .where("previous_regDate is not null").drop("leaguePoints"))
+    players = profiles.select("puuid", F.col("id").alias("summonerId")).where("id is not null").distinct()
+    end_ms = F.coalesce("gameEndTimestamp", F.col("gameCreation") + 1000 * F.col("gameDuration"))
+    ends = (headers.select("matchId", instant_to_utc_ntz(F.timestamp_millis(end_ms)).alias("at"))
+            .where("at is not null").distinct())
+    games = (participants.select("matchId", "puuid", "win").distinct()
+             .join(players, "puuid").join(ends, "matchId")
+             .select("summonerId", "at", F.lit(None).cast("timestamp_ntz").alias("entry"), "win"))
+    marks = entries.select("summonerId", F.col("regDate").alias("at"), F.col("regDate").alias("entry"),
+                           F.lit(None).cast("boolean").alias("win"))
+    onward = Window.partitionBy("summonerId").orderBy("at").rangeBetween(
+        Window.currentRow, Window.unboundedFollowing)
+    played = (games.withColumn("game", F.lit(True)).unionByName(marks.withColumn("game", F.lit(False)))
+              .withColumn("regDate", F.min("entry").over(onward)).where("game")
+              .groupBy("summonerId", "regDate").agg(F.count("*").alias("games"), F.count_if("win").alias("wins")))
+    known = players.select("summonerId").distinct().withColumn("known", F.lit(0).cast("long"))
+    return (climbs.join(played, ["summonerId", "regDate"], "left").join(known, "summonerId", "left")
+            .select("summonerId", "regDate", "previous_regDate", "lp_change",
+                    F.coalesce("games", "known").alias("games"), F.coalesce("wins", "known").alias("wins")))

@@ -9,7 +9,7 @@ of rows a malformed match may carry.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riftlens.functions.columns import POSITIONS, epoch_ms_date, patch_of, patch_order
@@ -228,3 +228,32 @@ def ranked_by_patch_cohort(participants: DataFrame, match_result: DataFrame,
     """All stored participant rows with their match's patch, for per-patch rankings."""
     return patch_rows(participants, match_result, columns)
 
+
+RUNE_SETUP = ("array<struct<styles: array<struct<description: string, style: bigint, "
+              "selections: array<struct<perk: bigint>>>>>>")
+
+
+def rune_win_rates(participants: DataFrame) -> DataFrame:
+    """Games and wins of each champion by keystone and secondary rune style.
+
+    Rune setups are stored as JSON or, in older rows, in Python notation; both
+    are read alike.  A missing or unreadable setup has neither keystone nor
+    style, and its games form a group of their own.
+    """
+    text = F.regexp_replace("perks", r"(?<=[:,\[]\s{0,2})None\b", "null")
+    text = F.regexp_replace(text, r"(?<=[:,\[]\s{0,2})True\b", "true")
+    text = F.regexp_replace(text, r"(?<=[:,\[]\s{0,2})False\b", "false")
+    # As the one element of an array, a setup followed by other text is unreadable.
+    setup = F.from_json(F.concat(F.lit("["), text, F.lit("]")), RUNE_SETUP)
+    styles = F.when(F.size(setup) == 1, F.get(setup, F.lit(0))["styles"])
+
+    def style(kind: str) -> Column:
+        return F.get(F.filter(styles, lambda s: s["description"] == kind), F.lit(0))
+
+    games = participants.select(
+        "matchId", "puuid", "championId", "win",
+        F.get(style("primaryStyle")["selections"], F.lit(0))["perk"].alias("keystone"),
+        style("subStyle")["style"].alias("sub_style")).distinct()
+    return (games.groupBy("championId", "keystone", "sub_style")
+            .agg(F.count("*").alias("games"), F.count_if("win").alias("wins"))
+            .withColumn("win_rate", F.col("wins") / F.col("games")))

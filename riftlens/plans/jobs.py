@@ -261,6 +261,12 @@ def run_hourly_match_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_match_ingest(store, tables.responses(spark, folder))
 
 
+def run_quarantine_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantined match documents after all landed responses are checked."""
+    store = open_store(spark, folder, "quarantine_table")
+    return quarantine_documents(store, tables.responses(spark, folder))
+
+
 def run_hourly_match_exports(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_match_exports(open_store(spark, folder, "hourly_match_exports"))
 

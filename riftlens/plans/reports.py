@@ -117,3 +117,12 @@ def fetch_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.ingest_freshness(tables.responses(spark, folder))
+
+
+def ladder_climb(spark: SparkSession, folder: str) -> DataFrame:
+    return ladder.ladder_climb(tables.summoners(spark, folder), tables.profiles(spark, folder),
+                               tables.participants(spark, folder), tables.match_result(spark, folder))
+
+
+def rune_win_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return matches.rune_win_rates(tables.participants(spark, folder))

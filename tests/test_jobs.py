@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from riftlens.operators import documents, ranking, roster
+from riftlens.operators import documents, matches, ranking, roster
 from riftlens.plans import jobs
 from riftlens.schemas import API_RESPONSES
 from riftlens.sinks.store import TableStore
@@ -308,3 +308,26 @@ def test_strict_ingest_stops_before_storing(spark, odd, scratch):
     with pytest.raises(ValueError, match="invalid match document"):
         jobs.hourly_match_ingest(store, tables.responses(spark, odd), strict=True)
     assert counts(store) == before and not store.has("quarantine")
+
+
+def test_rune_setups_in_both_notations(spark):
+    """Made-up setups: the same runes as JSON and in Python notation, in any order, count together."""
+    python = ("{'x': None, 'y': True, 'styles': [{'style': 2, 'description': 'subStyle'}, "
+              "{'description': 'primaryStyle', 'selections': [{'perk': 7, 'var1': None}, {'perk': 8}]}]}")
+    text = ('{"styles":[{"description":"primaryStyle","selections":[{"perk":7}],"style":1},'
+            '{"description":"subStyle","style":2}]}')
+    rows = [("m1", "a", 1, True, python), ("m1", "a", 1, True, python), ("m2", "a", 1, False, text),
+            ("m3", "a", 1, True, text + " x"), ("m4", "a", 1, False, None), ("m5", "a", 1, None, "{'styles': []}")]
+    out = matches.rune_win_rates(spark.createDataFrame(
+        rows, "matchId string, puuid string, championId long, win boolean, perks string"))
+    assert {tuple(r) for r in out.collect()} == {(1, 7, 2, 2, 1, 0.5), (1, None, None, 3, 1, 1 / 3)}
+
+
+def test_quarantine_table_holds_every_invalid_document(spark, odd):
+    """As many rows as distinct invalid responses, bodies unchanged."""
+    responses = tables.responses(spark, odd)
+    got = {tuple(r) for r in jobs.run_quarantine_table(spark, odd).collect()}
+    bad = {tuple(r) for r in documents.validate_match_documents(responses).collect()}
+    assert {(k, t, why) for k, t, _, why in got} == bad
+    landed = {tuple(r) for r in responses.where("kind = 'match'").select("key", "fetched_at", "body").collect()}
+    assert {(k, t, b) for k, t, b, _ in got} <= landed
