@@ -85,22 +85,23 @@ def test_near_duplicates_match_all_pairs(docs, texts):
         assert (got[i].n_shingles, got[i].component_id, got[i].kept) == (len(brute.shingles(t)), want[i], want[i] == i)
 
 
-def test_near_duplicate_of_one_member_of_a_large_group(spark, monkeypatch):
-    """A text similar to a single one of many copies joins them, even if that copy is no hub."""
-    monkeypatch.setattr(near_dup, "HUBS", 1)
-    rng = random.Random(4)
-    base = [f"w{rng.randrange(10**6)}" for _ in range(300)]
-
-    def edited(words, places):
-        return [f"edit{rng.random()}" if i in places else w for i, w in enumerate(words)]
-
-    copies = [edited(base, {rng.randrange(300)}) for _ in range(40)]
-    for start in range(5):
-        far = edited(base, range(10 + start, 290, 70))
-        copies += [far, edited(far, range(30 + start, 290, 45))]
-    texts = [(i, " ".join(words)) for i, words in enumerate(reversed(copies))]
-    got = by_id(near_dup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")))
-    assert {i: row.component_id for i, row in got.items()} == brute.components(texts) == dict.fromkeys(range(50), 0)
+def test_texts_outside_a_buckets_main_group_find_their_only_partner(spark):
+    """In one bucket: a group, a text that only one member resembles, one that none does, and a pair."""
+    def text(words):
+        return " ".join(f"w{w}" for w in words)
+
+    texts = [text(range(300))] * 12
+    texts[5] = text([*range(30, 300), *range(1000, 1030)])
+    texts += [text([*range(60, 300), *range(1000, 1060)]), text(range(2000, 2100)),
+              text(range(3000, 3100)), text(range(3001, 3101))]
+    nodes = range(len(texts))
+    got = near_dup.remaining_links(
+        spark.createDataFrame([(7, n, len(texts)) for n in nodes], "bucket long, node long, size long"),
+        spark.createDataFrame([(n, 0 if n < 12 else n) for n in nodes], "node long, component long"),
+        spark.createDataFrame(list(zip(nodes, texts)), "node long, text string"), 75)
+    similar = brute.components([(0, texts[0]), (12, texts[12])])
+    assert similar[12] == 12, "the text must not resemble the rest of the group"
+    assert {tuple(sorted(r)) for r in got.collect()} == {(0, 12), (14, 15)}
 
 
 def test_repeated_passages_match_all_windows(docs, texts):
