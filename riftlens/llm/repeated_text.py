@@ -6,7 +6,10 @@ anchor travel as a segment, and only segments that share their anchor can hold
 a repeated window.  Segments equal as a whole are settled by their smallest
 doc_id.  Where one anchor has different segments, one copy of each goes to the
 anchor's shard; a full-text index per shard finds the runs of words that
-earlier documents have too.
+earlier documents have too.  An anchor whose segments would overfill a shard, as
+of a passage that very many documents quote, is settled window by window
+instead: each window's smallest doc_id is an aggregate, which no single task
+has to hold.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from riftlens.llm.staging import staged
 from riftlens.llm.words import gram_hashes, run_hashes, word_hashes
 
 WINDOW, ANCHOR = 50, 8
-# Words a shard's index holds on average.
+# Words a shard's index holds on average, and those of one anchor at most.
 SHARD_WORDS = 400_000
 
 
@@ -53,16 +56,25 @@ def _list_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _copy_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of the segments asked for, from texts that list them."""
+    """The words of the segments asked for, or the hashes of their windows if the anchor is crowded."""
     for batch in batches:
         out: list[tuple] = []
         for doc, text, wanted in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "wanted"))):
             words = text.encode().split()
-            out += [(doc, w["anchor"], w["segment"], b" ".join(words[w["start"]:w["end"]])) for w in wanted]
-        columns = list(zip(*out)) or [()] * 4
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-            ["doc_id", "anchor", "segment", "words"])
+            for w in wanted:
+                own = b" ".join(words[w["start"]:w["end"]])
+                out.append((doc, w["anchor"], w["segment"], *((None, window_hashes(own)) if w["crowded"] else (own, None))))
+        columns = list(zip(*out)) or [()] * 5
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
+                                         ["doc_id", "anchor", "segment", "words", "windows"])
+
+
+def window_hashes(data: bytes) -> np.ndarray:
+    """One hash per window of a segment, in order."""
+    words = word_hashes(data)
+    starts = np.arange(len(words) - WINDOW + 1)
+    return run_hashes(words, starts, starts + WINDOW).view(np.int64)
 
 
 def _search_shard(rows: pd.DataFrame) -> pd.DataFrame:
@@ -83,27 +95,47 @@ def _search_shard(rows: pd.DataFrame) -> pd.DataFrame:
     return found.assign(run_start=(a - begin).astype("int32"), run_end=(b - begin).astype("int32"))
 
 
+def _search_windows(copies: DataFrame) -> DataFrame:
+    """The run of each crowded segment that earlier documents hold.
+
+    All windows of a segment lie over its anchor, so those found make one run.
+    """
+    windows = copies.where("windows is not null").select(
+        "doc_id", "anchor", "segment", F.posexplode("windows").alias("at", "window"))
+    # Staged, so that a window of very many documents can be split over tasks in the join.
+    first = staged(windows.groupBy("anchor", "window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                   .where("low < high").select("anchor", "window", "low"), "repeated-windows")
+    return (windows.join(first, ["anchor", "window"]).where("doc_id > low").groupBy("anchor", "segment")
+            .agg(F.min("at").alias("run_start"), (F.max("at") + WINDOW).alias("run_end")))
+
+
 def repeated_ranges(keyed: DataFrame) -> DataFrame:
     """Word ranges to cut: (doc_id, text_key, ranges) of documents that have any."""
     spans = staged(keyed.where("doc_id is not null").mapInArrow(
         _list_segments, "doc_id long, text_key long, anchor long, segment long, start int, end int"), "segments")
     classes = spans.groupBy("anchor", "segment").agg(
         F.min(F.struct("doc_id", "text_key", "start", "end")).alias("first"), F.max("doc_id").alias("last_doc"))
+    size = F.col("first.end") - F.col("first.start")
     anchors = (classes.groupBy("anchor").agg(F.count("*").alias("variants"), F.min("first.doc_id").alias("low"),
-                                             F.max("last_doc").alias("high"))
-               .where("low < high").select("anchor", "variants"))
+                                             F.max("last_doc").alias("high"), F.sum(size).alias("words"))
+               .where("low < high").select("anchor", "variants", (F.col("words") > SHARD_WORDS).alias("crowded")))
     shared = staged(classes.join(anchors, "anchor"), "shared-segments")
-    varied = shared.where("variants > 1").select("anchor", "segment", "first.*")
-    words = varied.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
-    shards = -(-words // SHARD_WORDS) or 1
+    varied = shared.where("variants > 1").select("anchor", "segment", "first.*", "crowded")
+    words = dict(varied.groupBy("crowded").agg(F.sum(F.col("end") - F.col("start"))).collect())
+    shards = -(-words.get(False, 0) // SHARD_WORDS) or 1
     wanted = varied.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text")).agg(
-        F.collect_list(F.struct("anchor", "segment", "start", "end")).alias("wanted"))
-    copies = keyed.join(
+        F.collect_list(F.struct("anchor", "segment", "start", "end", "crowded")).alias("wanted"))
+    copies = (keyed.join(
         wanted.hint("merge"), (F.col("doc_id") == F.col("of_doc")) & (F.col("text_key") == F.col("of_text")))
-    runs = (copies.select("doc_id", "text", "wanted")
-            .mapInArrow(_copy_segments, "doc_id long, anchor long, segment long, words binary")
+        .select("doc_id", "text", "wanted")
+        .mapInArrow(_copy_segments, "doc_id long, anchor long, segment long, words binary, windows array<long>"))
+    if True in words:
+        copies = staged(copies, "segment-copies")
+    runs = (copies.where("words is not null").select("doc_id", "anchor", "segment", "words")
             .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
             .applyInPandas(_search_shard, "anchor long, segment long, run_start int, run_end int"))
+    if True in words:
+        runs = runs.unionByName(_search_windows(copies))
     runs = runs.groupBy("anchor", "segment").agg(F.collect_set(F.struct("run_start", "run_end")).alias("runs"))
     known = (shared.select("anchor", "segment", F.col("first.doc_id").alias("first_doc"))
              .join(runs, ["anchor", "segment"], "left"))

@@ -110,6 +110,24 @@ def test_repeated_passages_match_all_windows(docs, texts):
     assert sum(n for _, n, _ in want.values()) > 0
 
 
+def test_passage_quoted_everywhere_does_not_fill_one_shard(spark, monkeypatch):
+    """Many documents quote one passage, each with words of its own around it."""
+    quote = " ".join(f"q{i}" for i in range(55))
+    texts = [(i, " ".join(f"d{i}w{j}" for j in range(45)) + f" {quote} " + " ".join(f"d{i}v{j}" for j in range(45)))
+             for i in range(120)]
+    texts += [(200 + i, t) for i, t in enumerate(made_up_texts())]
+    limit, search = 1500, repeated_text._search_shard
+
+    def search_small(rows):
+        assert sum(len(bytes(w).split()) for w in rows["words"]) <= 3 * limit, "a shard holds too much"
+        return search(rows)
+
+    monkeypatch.setattr(repeated_text, "SHARD_WORDS", limit)
+    monkeypatch.setattr(repeated_text, "_search_shard", search_small)
+    got = by_id(repeated_text.cut_repeated_text(spark.createDataFrame(texts, "doc_id long, text string")))
+    assert {i: (r.n_words, r.n_removed, brute.digest(r.text)) for i, r in got.items()} == brute.removed_words(texts)
+
+
 def test_common_lines_match_plain_python(docs, texts):
     got, want = by_id(line_runs.drop_common_lines(docs)), brute.kept_lines(texts)
     assert {i: (r.n_lines, r.n_dropped, brute.digest(r.text)) for i, r in got.items()} == want
