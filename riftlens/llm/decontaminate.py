@@ -2,7 +2,10 @@
 
 Every document is cut into overlapping passages; each passage is a query for
 all items that score at least ``THRESHOLD``.  An item's score is the share of
-its own BM25 weight that the passage holds.  As in block-max WAND, upper bounds
+its own BM25 weight that the passage holds.  An item longer than a passage is
+also indexed in overlapping pieces of a passage's length, and its score is that
+of its best piece: of an item copied whole, some passage holds over half of a
+piece, however long the item is.  As in block-max WAND, upper bounds
 decide what is read: each term has a highest weight per block of items, and
 postings are read only in blocks whose terms can reach the threshold together.
 The bounds of all passages of a text are summed at once.  Items found are confirmed on the words around the passage: enough
@@ -51,43 +54,53 @@ def runs(words: list[bytes], n: int) -> set[tuple[bytes, ...]]:
     return {tuple(words[i:i + n]) for i in range(len(words) - n + 1)}
 
 
+def pieces(words: list[bytes]) -> list[list[bytes]]:
+    """The item, and if it is longer than a passage, its overlapping pieces."""
+    return [words, *(words[i:i + PASSAGE] for i in range(0, len(words) - STEP, STEP) if len(words) > PASSAGE)]
+
+
 class ItemIndex:
     """BM25 postings of items, in blocks with the highest weight of each term."""
 
     def __init__(self, items: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75):
         self.ids = [i for i, _ in items]
-        bags = [Counter(item_words(t)) for _, t in items]
+        texts = [item_words(t) for _, t in items]
+        bags = [Counter(w) for w in texts]
         self.parts = [question_and_answer(t) for _, t in items]
         self.longest = max((sum(bag.values()) for bag in bags), default=0)
         df = Counter(w for bag in bags for w in bag)
         self.vocabulary = {w: n for n, w in enumerate(df)}
         mean = sum(sum(bag.values()) for bag in bags) / max(1, len(bags)) or 1.0
-        block = max(BLOCK, -(-len(items) // BLOCKS))
-        postings: list[list[tuple[int, int, float]]] = [[] for _ in range(-(-len(items) // block))]
-        for item, bag in enumerate(bags):
+        entries = [(item, Counter(piece)) for item, words in enumerate(texts) for piece in pieces(words)]
+        self.item_of = [item for item, _ in entries]
+        block = max(BLOCK, -(-len(entries) // BLOCKS))
+        postings: list[list[tuple[int, int, float]]] = [[] for _ in range(-(-len(entries) // block))]
+        for entry, (_, bag) in enumerate(entries):
             norm = k1 * (1 - b + b * sum(bag.values()) / mean)
             weight = {w: np.log1p((len(items) - df[w] + 0.5) / (df[w] + 0.5)) * tf * (k1 + 1) / (tf + norm)
                       for w, tf in bag.items()}
             total = sum(weight.values())
             for w, x in weight.items():
                 t = self.vocabulary[w]
-                postings[item // block].append((t, item, x / total))
+                postings[entry // block].append((t, entry, x / total))
         self.blocks = []
         self.block_bound = np.zeros((len(df), len(postings)), np.float32)
-        for n, entries in enumerate(postings):
-            terms, places, weights = (np.array(x) for x in zip(*sorted(entries)))
+        for n, held in enumerate(postings):
+            terms, places, weights = (np.array(x) for x in zip(*sorted(held)))
             np.maximum.at(self.block_bound[:, n], terms, weights.astype(np.float32))
             self.blocks.append((terms, places, weights))
 
     def search(self, terms: np.ndarray, blocks: np.ndarray) -> dict[int, float]:
         """Items of the given blocks whose score for the distinct ``terms`` reaches the threshold."""
-        found = {}
+        found: dict[int, float] = {}
         for n in blocks[self.block_bound[terms][:, blocks].sum(0) >= THRESHOLD - 1e-4]:
             of, places, weights = self.blocks[n]
             low, high = np.searchsorted(of, terms), np.searchsorted(of, terms, "right")
             held = np.concatenate([np.arange(a, b) for a, b in zip(low, high)])
             scores = np.bincount(places[held], weights[held])
-            found.update((int(i), float(scores[i])) for i in np.flatnonzero(scores >= THRESHOLD))
+            for entry in np.flatnonzero(scores >= THRESHOLD):
+                item = self.item_of[entry]
+                found[item] = max(found.get(item, 0.0), float(scores[entry]))
         return found
 
     def confirm(self, item: int, near: list[bytes]) -> tuple[float, float]:
@@ -122,9 +135,11 @@ class ItemIndex:
             s, e = n * STEP, n * STEP + PASSAGE
             own = np.unique(term[np.searchsorted(half, n):np.searchsorted(half, n + 2)])
             for item, score in self.search(own, np.flatnonzero(passages[n])).items():
+                if score <= out.get(item, (0.0,))[0]:
+                    continue
                 near = words[max(0, s - self.longest):e + self.longest]
                 question, answer = self.confirm(item, near)
-                if min(question, answer) >= OVERLAP and score > out.get(item, (0.0,))[0]:
+                if min(question, answer) >= OVERLAP:
                     out[item] = (score, question, answer)
         return out
 

@@ -176,6 +176,19 @@ def test_leaks_are_found_with_question_and_answer(spark, docs):
     assert clean.columns == more.columns and clean.count() == more.count() - 2
 
 
+def test_items_longer_than_a_passage_are_found():
+    """Reading passages of any length, copied whole at any offset; only the question does not count."""
+    rng = random.Random(5)
+    items = [(n, " ".join(f"r{rng.randrange(5000)}" for _ in range(n)) + ". " + " ".join(
+        f"a{rng.randrange(900)}" for _ in range(8)) + ".") for n in (20, 57, 90, 150, 400, 1000)]
+    index = decontaminate.ItemIndex(items)
+    for place, (_, text) in enumerate(items):
+        for offset in (0, 17, 40):
+            before, after = (" ".join(f"{x}{i}" for i in range(n)) for x, n in (("f", offset), ("g", 1100)))
+            assert set(index.leaks(f"{before} {text} {after}")) == {place}
+            assert not index.leaks(f"{before} {text.split('. ')[0]} {after}")
+
+
 def test_network_learns_and_scores_any_text():
     rng = random.Random(3)
     good = [" ".join(f"{chr(97 + rng.randrange(26))}{rng.choice(['ing', 'er', 'tion'])}" for _ in range(60)) + "." for _ in range(80)]
