@@ -4,7 +4,9 @@ Fixed patterns find e-mail addresses, IP addresses, card and phone numbers in
 their usual forms.  Looser patterns then propose overlapping candidates, such as
 numbers without a country prefix or addresses spelled with "at" and "dot".
 Boosted trees judge each from its form and surroundings, and a threshold per
-kind, set on documents kept aside, decides which are added.
+kind, set on documents kept aside, decides which are added.  They learn from
+data in known forms and from candidates that cannot be personal data; a
+candidate that may be real teaches nothing, however common its form is.
 """
 
 from __future__ import annotations
@@ -94,6 +96,31 @@ def features(text: str, span: Span) -> list[float]:
             float(len(re.findall("[A-Za-z]+", body)))]
 
 
+# Marks of code, longer numbers and longer tokens right before and after a candidate.
+CODE_BEFORE = re.compile(r"(?:[A-Za-z0-9_=/#$\[{]|[0-9][.,:-])$")
+CODE_AFTER = re.compile(r"[A-Za-z0-9_\]}%]|[.,:/-][0-9]")
+
+
+def surely_wrong(text: str, span: Span) -> bool:
+    """Whether a loose candidate cannot be personal data, by its checksum, length, form or the code around it."""
+    start, kind, end = span
+    body = text[start:end]
+    groups = re.findall("[0-9]+", body)
+    if CODE_BEFORE.search(text[max(0, start - 2):start]) or CODE_AFTER.match(text[end:end + 2]):
+        return True
+    if KINDS[kind] == "email":  # a full stop between two sentences
+        return bool(re.search(r"\. | \.", body))
+    if KINDS[kind] == "ip":  # lists of numbers mix their marks or put a space after commas
+        marks = set(re.findall("[^0-9]+", body))
+        return max(map(int, groups)) > 255 or len(marks) > 1 or not marks <= {" . ", ". ", ","}
+    if KINDS[kind] == "card":
+        return not _valid("card", body)
+    years = [bool(re.fullmatch("(?:19|20)[0-9]{2}", g)) for g in groups]
+    dated = any(years) and all(y or len(g) <= 2 for y, g in zip(years, groups))
+    short = len(groups) == 1 and len(groups[0]) < 10
+    return dated or short or "_" in body or bool(re.fullmatch(r"[0-9]+\.[0-9]+", body))
+
+
 def respelled(kind: int, body: str, rng: random.Random) -> str:
     """The same datum as people also write it; such forms count as right in training."""
     if KINDS[kind] == "email":
@@ -177,7 +204,7 @@ class Judge:
 
 
 def examples(text: str, rng: random.Random) -> Iterator[tuple[list[float], int]]:
-    """Training rows of a text: fixed spans as found and respelled are right, other candidates wrong."""
+    """Training rows of a text: fixed spans as found and respelled are right, candidates that cannot be real wrong."""
     found = fixed_spans(text)
     for span in found:
         start, kind, end = span
@@ -189,7 +216,8 @@ def examples(text: str, rng: random.Random) -> Iterator[tuple[list[float], int]]
             if k != kind:
                 yield features(text, (start, k, end)), 0
     for span in loose_spans(text, found):
-        yield features(text, span), 0
+        if surely_wrong(text, span):
+            yield features(text, span), 0
 
 
 def fit_judge(docs: DataFrame, most: int = SAMPLE) -> Judge:

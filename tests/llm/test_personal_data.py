@@ -34,3 +34,21 @@ def test_trees_add_respelled_forms_only(spark):
     assert got[9000].spans.startswith("phone:") and not got[9000].base_spans
     assert got[9002].spans == "" and got[None].n_phone == 1
     assert pii.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_common_respelled_data_are_still_added(spark):
+    """Data without the usual marks are found although most documents hold some; dates and codes are not."""
+    rng = random.Random(6)
+
+    def number() -> str:
+        return f"({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)}"
+
+    makers = [lambda i: f"+1 {number()}", lambda i: f"user{i}@mail.example.com", lambda i: number(),
+              lambda i: f"name{i}(at)host(dot)org", lambda i: f"code {rng.randrange(10**8, 10**9)}",
+              lambda i: f"{rng.randrange(1950, 2025)}-{rng.randrange(10, 13)}-{rng.randrange(10, 29)}",
+              lambda i: f"they met at home{i}. Then"]
+    rows = [(i, f"some words before {makers[i % 7](i)} and some after") for i in range(1400)]
+    got = {r.doc_id: r for r in pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    kinds = ["phone", "email", "phone", "email", "", "", ""]
+    assert all(got[i].spans.split(":")[0] == kinds[i % 7] for i in got)
+    assert not any(got[i].base_spans for i in got if i % 7 > 1)
