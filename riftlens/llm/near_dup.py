@@ -181,7 +181,8 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
 
     Texts whose shingle sets have at least ``threshold`` percent of their
     union in common are linked; component_id is the smallest doc_id reachable
-    over links, and only that document is kept.  Texts without words link with
+    over links, and only that document is kept; of several texts with that doc_id
+    in one group, one is.  Texts without words link with
     nothing, and neither do rows without doc_id, which are kept with a NULL
     component_id.  Rows that repeat a doc_id are judged each; other columns
     are ignored; no documents give no rows.
@@ -189,6 +190,11 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
     Equal shingle sets are one node, represented by its smallest doc_id, so
     exact copies cost one comparison however many there are.
     """
+    return judged_texts(docs, threshold).drop("text_key")
+
+
+def judged_texts(docs: DataFrame, threshold: int) -> DataFrame:
+    """The rows of near_duplicates with text_key, the hash of the text each is about."""
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     prints = staged(keyed.mapInPandas(
         _fingerprints, "doc_id long, text_key long, n_shingles long, s1 long, s2 long, bands array<long>"),
@@ -211,21 +217,34 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
             .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")).hint("merge"), "b"))
     links = both.mapInPandas(_similar(threshold), "a long, b long")
     parts = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    members = staged(nodes.select("s1", "s2", "node", "node_doc").join(parts, "node", "left")
+    members = staged(nodes.select("s1", "s2", "node", "node_doc", "text_key").join(parts, "node", "left")
                      .withColumn("component", F.coalesce("component", "node")), "star-groups")
     late = remaining_links(shared, members.select("node", "component"), texts, threshold)
     merged = connected_components(late).toDF("component", "merged")
     members = members.join(merged, "component", "left").withColumn("component", F.coalesce("merged", "component"))
-    smallest = members.groupBy("component").agg(F.min("node_doc").alias("component_id"))
-    of_set = members.join(smallest, "component").select("s1", "s2", "component_id")
-    return (prints.select("doc_id", "n_shingles", "s1", "s2").join(of_set, ["s1", "s2"], "left")
+    smallest = members.groupBy("component").agg(F.min(F.struct("node_doc", "text_key")).alias("first"))
+    of_set = members.select("s1", "s2", "component").join(smallest, "component").select(
+        "s1", "s2", F.col("first.node_doc").alias("component_id"), F.col("first.text_key").alias("kept_key"))
+    same_text = F.coalesce(F.col("text_key") == F.col("kept_key"), F.lit(True))
+    return (prints.select("doc_id", "text_key", "n_shingles", "s1", "s2").join(of_set, ["s1", "s2"], "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.when(
                 F.col("doc_id").isNotNull(), F.col("component_id"))).otherwise(F.col("doc_id")))
-            .select("doc_id", "n_shingles", "component_id",
-                    F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
+            .select("doc_id", "text_key", "n_shingles", "component_id",
+                    F.coalesce((F.col("doc_id") == F.col("component_id")) & same_text, F.lit(True)).alias("kept")))
 
 
 def without_near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
-    """The documents with one of each group of near duplicates, the smallest doc_id."""
-    gone = near_duplicates(docs, threshold).where(~F.col("kept")).select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("gone_id"), "left_anti")
+    """The documents with one of each group of near duplicates, the smallest doc_id.
+
+    Rows that share a doc_id but not the text are judged each; of rows equal in
+    both, one stays.  Rows without doc_id all stay.
+    """
+    judged = staged(judged_texts(docs, threshold).where("doc_id is not null").select(
+        F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text"), "kept"), "judged-texts")
+    same = (F.col("doc_id") == F.col("of_doc")) & (F.xxhash64("text") == F.col("of_text"))
+    left = docs.join(judged.where(~F.col("kept")).select("of_doc", "of_text").distinct(), same, "left_anti")
+    twice = staged(judged.where("kept").groupBy("of_doc", "of_text").count().where("count > 1").drop("count"), "repeated-rows")
+    if twice.isEmpty():
+        return left
+    return left.join(twice, same, "left_anti").unionByName(
+        left.join(twice, same, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -104,6 +104,16 @@ def test_texts_outside_a_buckets_main_group_find_their_only_partner(spark):
     assert {tuple(sorted(r)) for r in got.collect()} == {(0, 12), (14, 15)}
 
 
+def test_near_duplicates_of_repeated_ids_go_by_text(spark):
+    """A text goes only if it is a copy itself, and equal rows leave one."""
+    a, b, c = (" ".join(f"{x}{i}" for i in range(80)) for x in "abc")
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (3, c + " more"), (4, ""), (4, ""), (None, a), (None, a)]
+    left = near_dup.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    of_three = [r.text for r in left if r.doc_id == 3]
+    assert len(of_three) == 1 and of_three[0] in (c, c + " more")
+    assert sorted((r.doc_id or 0, r.text) for r in left if r.doc_id != 3) == [(0, a), (0, a), (1, a), (2, b), (4, "")]
+
+
 def test_repeated_passages_match_all_windows(docs, texts):
     got, want = by_id(repeated_text.cut_repeated_text(docs)), brute.removed_words(texts)
     assert {i: (r.n_words, r.n_removed, brute.digest(r.text)) for i, r in got.items()} == want
