@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riftlens.llm.staging import staged
+
 THRESHOLD = 0.5
 OVERLAP = 0.6
 STEP = 32
@@ -60,24 +62,29 @@ def pieces(words: list[bytes]) -> list[list[bytes]]:
 
 
 class ItemIndex:
-    """BM25 postings of items, in blocks with the highest weight of each term."""
+    """BM25 postings of items, in blocks with the highest weight of each term.
+
+    For a part of a benchmark, ``whole`` has the number of items of all parts,
+    their mean length, and how many of them hold each word of this part.
+    """
 
-    def __init__(self, items: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75):
+    def __init__(self, items: list[tuple[int, str]], whole: tuple[int, float, dict[bytes, int]] | None = None,
+                 k1: float = 1.2, b: float = 0.75):
         self.ids = [i for i, _ in items]
         texts = [item_words(t) for _, t in items]
         bags = [Counter(w) for w in texts]
         self.parts = [question_and_answer(t) for _, t in items]
         self.longest = max((sum(bag.values()) for bag in bags), default=0)
-        df = Counter(w for bag in bags for w in bag)
+        count, mean, df = whole or (len(items), sum(map(len, texts)) / max(1, len(texts)) or 1.0,
+                                    Counter(w for bag in bags for w in bag))
         self.vocabulary = {w: n for n, w in enumerate(df)}
-        mean = sum(sum(bag.values()) for bag in bags) / max(1, len(bags)) or 1.0
         entries = [(item, Counter(piece)) for item, words in enumerate(texts) for piece in pieces(words)]
         self.item_of = [item for item, _ in entries]
         block = max(BLOCK, -(-len(entries) // BLOCKS))
         postings: list[list[tuple[int, int, float]]] = [[] for _ in range(-(-len(entries) // block))]
         for entry, (_, bag) in enumerate(entries):
             norm = k1 * (1 - b + b * sum(bag.values()) / mean)
-            weight = {w: np.log1p((len(items) - df[w] + 0.5) / (df[w] + 0.5)) * tf * (k1 + 1) / (tf + norm)
+            weight = {w: np.log1p((count - df[w] + 0.5) / (df[w] + 0.5)) * tf * (k1 + 1) / (tf + norm)
                       for w, tf in bag.items()}
             total = sum(weight.values())
             for w, x in weight.items():
@@ -144,15 +151,35 @@ class ItemIndex:
         return out
 
 
+def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Length and distinct words of each item."""
+    for batch in batches:
+        texts = [item_words(t.as_py()) for t in batch["text"]]
+        yield pa.RecordBatch.from_arrays(
+            [batch["part"], pa.array(map(len, texts), pa.int64()),
+             pa.array([sorted(set(w)) for w in texts], pa.list_(pa.binary()))], ["part", "length", "words"])
+
+
 def item_indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
-    """Indexes over all items with words, at most about PART items each."""
+    """Indexes over all items with words, at most about PART items each; scores do not depend on the parts."""
     items = benchmark.where("text is not null").select("item_id", "text").distinct()
     parts = -(-items.count() // PART)
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    whole = None
+    if parts > 1:
+        held = staged(items.select(part.alias("part"), "text").mapInArrow(
+            _list_words, "part long, length long, words array<binary>").where("length > 0"), "item-words")
+        count, mean = held.agg(F.count("*"), F.avg("length")).first()
+        words = held.select("part", F.explode("words").alias("word"))
+        held_by = staged(words.groupBy("word").agg(F.count("*").alias("items")), "items-by-word")
     for p in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == p).collect()
+        rows = items.where(part == p).collect()
         rows = sorted((r for r in rows if item_words(r["text"])), key=lambda r: (r["item_id"] is None, r["item_id"], r["text"]))
         if rows:
-            yield ItemIndex([(r["item_id"], r["text"]) for r in rows])
+            if parts > 1:
+                own = held_by.join(words.where(F.col("part") == p).select("word").distinct(), "word").collect()
+                whole = count, mean, {bytes(r["word"]): r["items"] for r in own}
+            yield ItemIndex([(r["item_id"], r["text"]) for r in rows], whole)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

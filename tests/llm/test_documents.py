@@ -199,6 +199,20 @@ def test_items_longer_than_a_passage_are_found():
             assert not index.leaks(f"{before} {text.split('. ')[0]} {after}")
 
 
+def test_leak_scores_do_not_depend_on_benchmark_parts(spark, monkeypatch):
+    rng = random.Random(9)
+    items = [" ".join(f"q{int(rng.paretovariate(0.6)) % 300}" for _ in range(20 + i % 9)) + f". a{i} b{i} c{i}." for i in range(60)]
+    docs = spark.createDataFrame([(i, " ".join(t.split()[4:])) for i, t in enumerate(items)], "doc_id long, text string")
+    bench = spark.createDataFrame([*enumerate(items), (99, " ")], "item_id long, text string")
+
+    def scores() -> dict:
+        return {(r.doc_id, r.item_id): round(r.score, 9) for r in decontaminate.find_leaks(docs, bench).collect()}
+
+    whole = scores()
+    monkeypatch.setattr(decontaminate, "PART", 25)
+    assert len(whole) > 30 and scores() == whole
+
+
 def test_network_learns_and_scores_any_text():
     rng = random.Random(3)
     good = [" ".join(f"{chr(97 + rng.randrange(26))}{rng.choice(['ing', 'er', 'tion'])}" for _ in range(60)) + "." for _ in range(80)]
