@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riftlens.llm import (
-    decision_list, decontaminate, line_runs, mixing, near_dup, quality_net, repeated_text, sharding)
+    decision_list, decontaminate, lexical_search, line_runs, mixing, near_dup, quality_net, repeated_text,
+    sharding, toxicity)
 from riftlens.llm import personal_data as pii
 
 
@@ -14,6 +17,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def check_sql(name: str) -> str:
+    """The DuckDB SQL text that states what a query returns."""
+    return (Path(__file__).parent / f"{name}.sql").read_text()
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words the mix takes of every document, and its source's target."""
     return (mixing.mix_sources(table(spark, folder, "documents"))
@@ -67,3 +75,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document after passages of earlier documents are cut, as a digest."""
     return (repeated_text.cut_repeated_text(table(spark, folder, "documents"))
             .select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document."""
+    return toxicity.score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.search_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

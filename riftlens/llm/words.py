@@ -69,13 +69,13 @@ def _span_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
                + (ends - starts).astype(np.uint64))
 
 
-def word_hashes(data: bytes) -> np.ndarray:
-    """One 64-bit hash per word of a UTF-8 text, in order."""
+def word_hashes(data: bytes, breaks: np.ndarray = _IS_SPACE) -> np.ndarray:
+    """One 64-bit hash per word of a UTF-8 text, in order; ``breaks`` marks the bytes between words."""
     if not data:
         return np.empty(0, np.uint64)
     raw = np.frombuffer(data, np.uint8)
     inside = np.zeros(len(raw) + 2, bool)
-    np.logical_not(_IS_SPACE[raw], out=inside[1:-1])
+    np.logical_not(breaks[raw], out=inside[1:-1])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     return _span_sums(_BYTE[raw], edges[::2], edges[1::2])
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -92,3 +93,43 @@ def kept_lines(docs: list[tuple[int, str | None]]) -> dict[int, tuple[int, int,
 
 def crc(text: str | None) -> int:
     return zlib.crc32((text or "").encode())
+
+
+def ranked(docs: list[tuple[int, str | None]], items: list[tuple[int, str | None]], top: int) -> set[tuple[int, ...]]:
+    """item_id, rank, doc_id and score of the best documents of each item, by scoring all documents."""
+    def terms(text: str | None) -> Counter:
+        lower = (text or "").translate({c: c + 32 for c in range(65, 91)})
+        return Counter(re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", lower))
+
+    held = [(d, terms(t)) for d, t in docs]
+    n = sum(bool(bag) for _, bag in held)
+    total = sum(bag.total() for _, bag in held)
+    df = Counter(w for _, bag in held for w in bag)
+    out = set()
+    for item, text in items:
+        scores = []
+        for d, bag in held:
+            m = 75 + 25 * bag.total() * n // max(1, total)
+            score = sum(times * math.floor(1000 * math.log((2 * n + 2) / (2 * df[w] + 1)))
+                        * (10**9 * bag[w] // (1000 * bag[w] + 12 * m)) for w, times in terms(text).items())
+            if score > 0:
+                scores.append((-score, d))
+        out |= {(item, rank, d, -s) for rank, (s, d) in enumerate(sorted(scores)[:top], 1)}
+    return out
+
+
+def trie(conversations: dict[int, list[tuple[str, str]]]) -> set[tuple]:
+    """Every distinct sequence of first turns with its counts, by walking all conversations."""
+    members = defaultdict(list)
+    for c in sorted(conversations):
+        for d in range(len(conversations[c]) + 1):
+            members[tuple(conversations[c][:d])].append(c)
+    children = Counter(node[:-1] for node in members if node)
+    leaves, saved = Counter(), Counter()
+    for node, own in members.items():
+        for d in range(len(node) + 1):
+            leaves[node[:d]] += not children[node]
+            saved[node[:d]] += (len(own) - 1) * len(words(node[-1][1])) if node else 0
+    return {(own[0], len(node), members[node[:-1]][0] if node else None, len(own), children[node], leaves[node],
+             saved[node], digest(",".join(str(c) for c in own if len(conversations[c]) == len(node))))
+            for node, own in members.items()}
