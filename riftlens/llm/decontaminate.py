@@ -27,6 +27,8 @@ from riftlens.llm.staging import staged
 
 THRESHOLD = 0.5
 OVERLAP = 0.6
+# Shorter items say nothing that ordinary text doesn't; the next longer ones must occur word for word.
+SHORTEST, SHORT = 5, 10
 STEP = 32
 PASSAGE = 2 * STEP
 # Items are dealt into at most so many blocks of at least so many items.
@@ -112,6 +114,9 @@ class ItemIndex:
 
     def confirm(self, item: int, near: list[bytes]) -> tuple[float, float]:
         """Shares of the question's and the answer's 5-word runs among the words nearby."""
+        whole = sum(self.parts[item], [])
+        if len(whole) < SHORT:
+            return (float(tuple(whole) in runs(near, len(whole))),) * 2
         shares = []
         for part in self.parts[item]:
             n = min(5, len(part))
@@ -161,20 +166,20 @@ def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def item_indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
-    """Indexes over all items with words, at most about PART items each; scores do not depend on the parts."""
+    """Indexes over all items of five or more words, at most about PART items each; scores do not depend on the parts."""
     items = benchmark.where("text is not null").select("item_id", "text").distinct()
     parts = -(-items.count() // PART)
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
     whole = None
     if parts > 1:
         held = staged(items.select(part.alias("part"), "text").mapInArrow(
-            _list_words, "part long, length long, words array<binary>").where("length > 0"), "item-words")
+            _list_words, "part long, length long, words array<binary>").where(F.col("length") >= SHORTEST), "item-words")
         count, mean = held.agg(F.count("*"), F.avg("length")).first()
         words = held.select("part", F.explode("words").alias("word"))
         held_by = staged(words.groupBy("word").agg(F.count("*").alias("items")), "items-by-word")
     for p in range(parts):
         rows = items.where(part == p).collect()
-        rows = sorted((r for r in rows if item_words(r["text"])), key=lambda r: (r["item_id"] is None, r["item_id"], r["text"]))
+        rows = sorted((r for r in rows if len(item_words(r["text"])) >= SHORTEST), key=lambda r: (r["item_id"] is None, r["item_id"], r["text"]))
         if rows:
             if parts > 1:
                 own = held_by.join(words.where(F.col("part") == p).select("word").distinct(), "word").collect()
@@ -186,8 +191,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document row and benchmark item it contains.
 
     Returns doc_id, item_id, score, question_overlap and answer_overlap.  NULL
-    and empty texts contain nothing, items without words are never found,
-    repeated items count once, rows without doc_id are reported with NULL,
+    and empty texts contain nothing, items of fewer than five words are never
+    found, as any text may hold them, repeated items count once, rows without doc_id are reported with NULL,
     other columns are ignored.
     """
     out = docs.sparkSession.createDataFrame(

@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import random
 import re
+import string
 import zlib
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -23,19 +25,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
+# Of an e-mail address these find the mark and the host; the name is what leads up to it.
+# Numbers start only where a run of digits does, candidates also end where one does.  So no pattern reads a long token again and again.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
-    "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
+    "email": re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
+    "card": re.compile(r"[0-9](?:[\x20-]?[0-9])++"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 _AT, _DOT = r"(?:@|\(at\)|\[at\]|\bat\b)", r"(?:\.|\(dot\)|\[dot\]|\bdot\b)"
 LOOSE = {
-    "email": re.compile(rf"[A-Za-z0-9_%+-][A-Za-z0-9._%+-]*[ ]?{_AT}[ ]?[A-Za-z0-9-]+(?:[ ]?{_DOT}[ ]?[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]{1,3}(?:[ ]?[.,][ ]?[0-9]{1,3}){3}"),
-    "card": re.compile(r"[0-9](?:[ ./_-]{0,2}[0-9]){12,18}"),
-    "phone": re.compile(r"[+(]?[0-9](?:[ ()./_-]{0,3}[0-9]){6,14}"),
+    "email": re.compile(rf"[ ]?{_AT}[ ]?[A-Za-z0-9-]+(?:[ ]?{_DOT}[ ]?[A-Za-z0-9-]+)+"),
+    "ip": re.compile(r"(?<![0-9])[0-9]{1,3}(?:[ ]?[.,][ ]?[0-9]{1,3}){3}(?![0-9])"),
+    "card": re.compile(r"(?<![0-9])[0-9](?:[ ./_-]{0,2}[0-9]){12,18}(?![0-9])"),
+    "phone": re.compile(r"(?<![0-9])[+(]?[0-9](?:[ ()./_-]{0,3}[0-9]){6,14}(?![0-9])"),
 }
+NAME_CHARS = string.ascii_letters + string.digits + "._%+-"
 # Documents that candidates are learned from, at most; chosen by a hash of doc_id.
 SAMPLE = 20_000
 # Share of added spans that must be right on the documents kept aside.
@@ -60,21 +65,55 @@ def _valid(kind: str, text: str) -> bool:
     return kind == "email" or 10 <= len(digits) <= 15
 
 
+def matches(patterns: dict[str, re.Pattern], kind: str, text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each match, from left to right and without overlaps."""
+    if kind != "email":
+        yield from (m.span() for m in patterns[kind].finditer(text))
+        return
+    done = 0
+    for m in patterns[kind].finditer(text):
+        before = text[done:m.start()]
+        name = before[len(before.rstrip(NAME_CHARS)):]
+        if patterns is LOOSE:
+            name = name.lstrip(".")
+        done = m.end() if name else m.start() + 1
+        if name:
+            yield m.start() - len(name), m.end()
+
+
+class Taken:
+    """Spans without overlaps, in order."""
+
+    def __init__(self, spans: list[Span] = ()):
+        self.spans: list[tuple[int, int]] = []
+        for start, _, end in sorted(spans):
+            if self.spans and start < self.spans[-1][1]:
+                start, end = self.spans[-1][0], max(end, self.spans.pop()[1])
+            self.spans.append((start, end))
+
+    def touches(self, start: int, end: int) -> bool:
+        at = bisect_left(self.spans, (end,))
+        return at > 0 and self.spans[at - 1][1] > start
+
+    def add(self, start: int, end: int) -> None:
+        insort(self.spans, (start, end))
+
+
 def fixed_spans(text: str) -> list[Span]:
     """Matches of the fixed patterns that pass their checks, by start, then kind."""
     if not re.search("[0-9@]", text):
         return []
-    return sorted((m.start(), k, m.end()) for k, kind in enumerate(KINDS)
-                  if kind != "email" or "@" in text
-                  for m in PATTERNS[kind].finditer(text) if _valid(kind, m[0]))
+    return sorted((start, k, end) for k, kind in enumerate(KINDS)
+                  for start, end in matches(PATTERNS, kind, text) if _valid(kind, text[start:end]))
 
 
 def loose_spans(text: str, taken: list[Span]) -> list[Span]:
     """Candidates of the looser patterns that touch no span already found."""
     if not re.search("[0-9@]| dot |[(\\[]dot[)\\]]", text):
         return []
-    return [(m.start(), k, m.end()) for k, kind in enumerate(KINDS) for m in LOOSE[kind].finditer(text)
-            if not any(s < m.end() and m.start() < e for s, _, e in taken)]
+    found = Taken(taken)
+    return [(start, k, end) for k, kind in enumerate(KINDS) for start, end in matches(LOOSE, kind, text)
+            if not found.touches(start, end)]
 
 
 HINTS = re.compile(r"(?i)\b(?:tel|phone|call|fax|mobile|card|visa|credit|mail|contact|ip|host|address)\b")
@@ -196,10 +235,11 @@ class Judge:
         if not spans:
             return []
         p = self.trees.probability(np.array([features(text, s) for s in spans]))
-        out: list[Span] = []
+        out, kept = [], Taken()
         for chance, span in sorted(zip(p, spans), key=lambda x: (-x[0], x[1])):
-            if chance >= self.least[span[1]] and not any(s < span[2] and span[0] < e for s, _, e in out):
+            if chance >= self.least[span[1]] and not kept.touches(span[0], span[2]):
                 out.append(span)
+                kept.add(span[0], span[2])
         return out
 
 

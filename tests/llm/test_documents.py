@@ -1,7 +1,8 @@
 """Document operators against plain Python versions, on rows made up for the tests."""
 
+import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -186,6 +187,45 @@ def test_leaks_are_found_with_question_and_answer(spark, docs):
     assert clean.columns == more.columns and clean.count() == more.count() - 2
 
 
+def test_short_items_never_match_single_words(spark):
+    """An item of a word or a few is no leak; one of several words counts only word for word."""
+    items = [(1, "Yes."), (2, "True"), (3, "Is it? No."), (4, "Which river crosses the old town? Vltava.")]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    texts = ["Yes, is it true? No.", "yes " * 70, "The river Vltava crosses the old town, which is it?",
+             "Q: which river crosses the old town -- VLTAVA!", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, bench).collect()} == {(3, 4)}
+    assert {r.doc_id for r in decontaminate.without_leaks(docs, bench).collect()} == {0, 1, 2, 4}
+
+
+def test_leaks_equal_plain_bm25_over_all_passages_and_items():
+    rng = random.Random(12)
+    items = [(i, " ".join(f"q{int(rng.paretovariate(0.7)) % 200}" for _ in range(rng.randrange(10, 60))) + f". a{i} b{i}.")
+             for i in range(60)]
+    index = decontaminate.ItemIndex(items)
+    bags = [Counter(decontaminate.item_words(t)) for _, t in items]
+    mean = sum(b.total() for b in bags) / len(bags)
+    df = Counter(w for b in bags for w in b)
+    weights = [{w: math.log1p((len(items) - df[w] + 0.5) / (df[w] + 0.5)) * tf * 2.2
+                / (tf + 1.2 * (0.25 + 0.75 * b.total() / mean)) for w, tf in b.items()} for b in bags]
+    found = 0
+    for _ in range(60):
+        text = " ".join(rng.choice(items)[1] if rng.random() < 0.3 else f"q{rng.randrange(200)}" for _ in range(60))
+        words = decontaminate.item_words(text)
+        want = {}
+        for start in range(0, len(words), decontaminate.STEP):
+            passage = set(words[start:start + decontaminate.PASSAGE])
+            near = words[max(0, start - index.longest):start + decontaminate.PASSAGE + index.longest]
+            for i, own in enumerate(weights):
+                score = sum(x for w, x in own.items() if w in passage) / sum(own.values())
+                if score >= decontaminate.THRESHOLD and min(index.confirm(i, near)) >= decontaminate.OVERLAP:
+                    want[i] = max(score, want.get(i, 0))
+        got = {i: x[0] for i, x in index.leaks(text).items()}
+        assert got == pytest.approx(want)
+        found += len(got)
+    assert found > 50
+
+
 def test_items_longer_than_a_passage_are_found():
     """Reading passages of any length, copied whole at any offset; only the question does not count."""
     rng = random.Random(5)

@@ -1,6 +1,8 @@
 """Personal data in texts made up for the tests; no address, card or number is real."""
 
 import random
+import re
+import time
 
 from riftlens.llm import personal_data as pii
 
@@ -52,3 +54,50 @@ def test_common_respelled_data_are_still_added(spark):
     kinds = ["phone", "email", "phone", "email", "", "", ""]
     assert all(got[i].spans.split(":")[0] == kinds[i % 7] for i in got)
     assert not any(got[i].base_spans for i in got if i % 7 > 1)
+
+
+PLAIN = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
+def test_spans_equal_the_plain_patterns():
+    """On random texts of the characters that the patterns turn on."""
+    rng = random.Random(8)
+    for _ in range(30_000):
+        text = "".join(rng.choices("ab1290.@-+ (_é", [3, 1, 3, 2, 1, 2, 5, 4, 1, 2, 2, 1, 1, 1], k=rng.randrange(30)))
+        for kind, pattern in PLAIN.items():
+            assert list(pii.matches(pii.PATTERNS, kind, text)) == [m.span() for m in re.finditer(pattern, text)], text
+
+
+def test_long_tokens_take_seconds():
+    judge = pii.Judge(pii.BoostedTrees(0.0), [0.5] * 4)
+    for token in ("a", "7", "1.", "a@", "(at)b.c ,", "+1 ", "a-at-"):
+        text = token * (2_000_000 // len(token))
+        start = time.perf_counter()
+        found = pii.fixed_spans(text)
+        if token in ("a", "7"):
+            assert judge.added(text, found) == [] == found
+        assert time.perf_counter() - start < 20
+
+
+def test_recall_of_each_kind():
+    """Every datum in a usual form is found, whatever stands around it."""
+    rng = random.Random(9)
+
+    def card() -> str:
+        digits = [rng.randrange(10) for _ in range(15)]
+        last = next(d for d in range(10) if pii.luhn("".join(map(str, [*digits, d]))))
+        return "".join(map(str, [*digits, last]))
+
+    makers = {"email": lambda: f"u{rng.random()}@mail.example.org", "card": card,
+              "ip": lambda: ".".join(str(rng.randrange(256)) for _ in range(4)),
+              "phone": lambda: f"+1 ({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)}"}
+    for kind, make in makers.items():
+        for _ in range(300):
+            text = rng.choice(["", "é ", "see: ", "x\n"]) + (datum := make()) + rng.choice(["", ", and", "\n", " é"])
+            start = text.index(datum)
+            assert (start, pii.KINDS.index(kind), start + len(datum)) in pii.fixed_spans(text)
