@@ -10,17 +10,19 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riftlens.llm.staging import staged
+
 # A chunk is two blocks; neighbouring chunks share one.
 BLOCK = 16
 CHANNELS = 8
 FILTERS = 24
 # Longest distance at which a repeated run counts.
 REACH = 32
-# Bounds of the training sample: documents, and bytes of each.
-SAMPLE, SAMPLE_BYTES = 3000, 200_000
+# Bounds of the training sample: documents, and bytes of all together.
+SAMPLE, SAMPLE_BYTES = 3000, 100_000_000
 
 
 def repeats(raw: np.ndarray) -> np.ndarray:
@@ -118,17 +120,21 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> QualityNet:
+def fit_quality(docs: DataFrame, labels: DataFrame, most: int = SAMPLE, most_bytes: int = SAMPLE_BYTES) -> QualityNet:
     """Train on at most ``most`` labelled documents outside the held-out fifth.
 
-    They are chosen by a hash of doc_id; only their ids travel to the
-    documents.  A document with several labels takes the lowest.
+    They are chosen by a hash of doc_id, whatever their length, and read whole;
+    the sample ends before the document that would take it over ``most_bytes``
+    of text.  A document with several labels takes the lowest.
     """
+    order = F.xxhash64(F.lit(1), "doc_id")
     chosen = (labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-              .groupBy("doc_id").agg(F.min("quality").alias("quality"))
-              .orderBy(F.xxhash64(F.lit(1), "doc_id"), "doc_id").limit(most))
-    rows = (docs.select("doc_id", "text").where(F.octet_length(F.coalesce("text", F.lit(""))) <= SAMPLE_BYTES)
-            .join(F.broadcast(chosen), "doc_id").collect())
+              .groupBy("doc_id").agg(F.min("quality").alias("quality")).orderBy(order, "doc_id").limit(most))
+    sample = staged(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn(
+        "size", F.octet_length(F.coalesce("text", F.lit("")))), "quality-sample")
+    # The window sees the sample only.
+    upto = F.sum("size").over(Window.orderBy(order, "doc_id", "text").rowsBetween(Window.unboundedPreceding, 0))
+    rows = sample.withColumn("upto", upto).where(F.col("upto") <= most_bytes).collect()
     rows.sort(key=lambda r: (r["doc_id"], r["text"] or ""))
     net = QualityNet()
     net.fit([r["text"] for r in rows], [int(r["quality"] > 0) for r in rows])
