@@ -139,33 +139,46 @@ def quarantine(responses: DataFrame, checked: DataFrame | None = None) -> DataFr
             .select("key", "fetched_at", "body", "reason"))
 
 
-def chosen_documents(responses: DataFrame, checked: DataFrame | None = None) -> DataFrame:
-    """One valid document per match id: the earliest fetched, ties by the smallest body.
+# What tells one landed document of a match from another.
+ORIGIN = ["matchId", "fetched_at", "_digest"]
 
-    The result carries the typed header (``matchId``, ``participants`` and
-    the twelve header fields), ``queueId``, the participant objects and the
-    teams.  The choice aggregates only (id, fetch time, digest); bodies are
-    compared only for the rare ids with several distinct bodies at the
-    earliest time, read back from the raw rows.
+
+def landed_bodies(responses: DataFrame) -> DataFrame:
+    """matchId, fetched_at, _digest and body of accepted match responses; a valid document's key is its match id."""
+    return accepted(responses, "match").select(
+        F.col("key").alias("matchId"), "fetched_at", body_digest().alias("_digest"), "body")
+
+
+def earliest_documents(docs: DataFrame, bodies: DataFrame) -> DataFrame:
+    """matchId, fetched_at and _digest of each match's earliest document, ties by the smallest body.
+
+    Bodies are compared only for the rare matches with several different ones
+    at the earliest time.
     """
-    checked = checked_documents(responses) if checked is None else checked
-    slim = checked.where(F.col("reason").isNull()).drop("reason", "key")
-    narrow = slim.select("matchId", "fetched_at", "_digest")
+    narrow = docs.select(*ORIGIN)
     first = narrow.groupBy("matchId").agg(F.min("fetched_at").alias("fetched_at"))
     cands = narrow.join(first, ["matchId", "fetched_at"]).distinct()
     per = cands.groupBy("matchId", "fetched_at").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_digest").alias("_digest"))
-    single = per.where(F.col("_n") == 1).select("matchId", "fetched_at", "_digest")
+    single = per.where(F.col("_n") == 1).select(*ORIGIN)
     tied = per.where(F.col("_n") > 1).select("matchId", "fetched_at")
-    # A valid document's key is its match id, so tied bodies are read from the raw rows.
-    tie_bodies = (accepted(responses, "match")
-                  .select(F.col("key").alias("matchId"), "fetched_at", "body",
-                          body_digest().alias("_digest"))
-                  .join(tied, ["matchId", "fetched_at"]))
-    tie_pick = (tie_bodies.join(cands, ["matchId", "fetched_at", "_digest"], "left_semi")
+    tie_pick = (bodies.select(*ORIGIN, "body").join(tied, ["matchId", "fetched_at"])
+                .join(cands, ORIGIN, "left_semi")
                 .groupBy("matchId", "fetched_at").agg(F.min_by("_digest", "body").alias("_digest")))
-    winners = single.unionByName(tie_pick)
-    return (slim.join(winners, ["matchId", "fetched_at", "_digest"], "left_semi")
+    return single.unionByName(tie_pick)
+
+
+def chosen_documents(responses: DataFrame, checked: DataFrame | None = None) -> DataFrame:
+    """One valid document per match id: the earliest fetched, ties by the smallest body.
+
+    The result carries the typed header (``matchId``, ``participants`` and
+    the twelve header fields), ``queueId``, the participant objects and the
+    teams.
+    """
+    checked = checked_documents(responses) if checked is None else checked
+    slim = checked.where(F.col("reason").isNull()).drop("reason", "key")
+    winners = earliest_documents(slim, landed_bodies(responses))
+    return (slim.join(winners, ORIGIN, "left_semi")
             .dropDuplicates(["matchId"]))
 
 
@@ -180,15 +193,15 @@ def _participant_value(name: str) -> Column:
     return F.when(_has(c, name), c[name]).otherwise(p[name])
 
 
-def participant_facts(docs: DataFrame) -> DataFrame:
-    """Ten participant rows per chosen queue-420 document, in the stored layout.
+def participant_facts(docs: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Ten participant rows per chosen queue-420 document, in the stored layout and with the columns ``also``.
 
     Each column takes the participant's key of that name, or the challenges
     key when present there (even as JSON null).  Ban and objective columns
     come from the team of the slot (slots 0-4: first team, 5-9: second).
     """
     ranked = docs.where(F.col("queueId") == RANKED_SOLO)
-    slots = ranked.select("matchId", "teams",
+    slots = ranked.select("matchId", "teams", *also,
                           F.posexplode("parts").alias("_s", "_p"))
     slots = slots.withColumn("_c", F.from_json(F.col("_p")["challenges"], OBJ))
     team = F.get(F.col("teams"), (F.col("_s") / 5).cast("int"))
@@ -200,4 +213,4 @@ def participant_facts(docs: DataFrame) -> DataFrame:
         "firstBaron": obj["baron"]["first"], "firstDragon": obj["dragon"]["first"],
         "firstInhibitor": obj["inhibitor"]["first"], "riftHerald": obj["riftHerald"]["first"],
     }
-    return slots.select("matchId", *cols, *[team_cols[n].alias(n) for n, _ in TEAM_FIELDS])
+    return slots.select("matchId", *cols, *[team_cols[n].alias(n) for n, _ in TEAM_FIELDS], *also)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riftlens.functions.columns import instant_hour
+from riftlens.sources.responses import one_value
 
 LATE_SECONDS = 86_400
 
@@ -32,7 +33,7 @@ def ingest_freshness(responses: DataFrame, late_seconds: int = LATE_SECONDS) ->
     so the large bodies themselves never cross a shuffle.
     """
     docs = responses.where((F.col("kind") == "match") & (F.col("status") == 200))
-    t = F.from_json("body", _TIMES)
+    t = one_value("body", _TIMES)
     parsed = docs.select(
         "key", "fetched_at", F.sha2("body", 256).alias("_digest"),
         t["info"]["gameCreation"].alias("c"), t["info"]["gameDuration"].alias("d"),

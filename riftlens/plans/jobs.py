@@ -24,7 +24,7 @@ from riftlens.operators import documents, events, ranking, roster
 from riftlens.schemas import (MATCH_BY_SUMMONERS, MATCH_RESULT, SUMMONERS, SUMMONERS_PUUID_KEPT,
                               TABLE_SCHEMAS)
 from riftlens.session import run_folder
-from riftlens.sinks import exports, merge
+from riftlens.sinks import exports, match_log, merge
 from riftlens.sinks.store import TableStore
 from riftlens.sources import responses as resp
 from riftlens.sources import tables
@@ -44,9 +44,32 @@ STORED_SCHEMAS = {**TABLE_SCHEMAS, "summoners_puuid": SUMMONERS_PUUID_KEPT}
 
 
 def stored(store: TableStore, name: str) -> DataFrame:
+    """A stored table, with the matches that streams have added to it."""
+    rows = written(store, name)
+    streamed = match_log.resolved(store, name)
+    if streamed is not None:
+        rows = rows.drop(merge.SLICE).unionByName(merge.new_rows(rows, streamed, match_log.LOGS[name][2]))
+    return rows.drop(merge.SLICE)
+
+
+def written(store: TableStore, name: str) -> DataFrame:
+    """What jobs have written of a table, with the column that splits it if it is split."""
     return store.read(name, STORED_SCHEMAS.get(name))
 
 
+def _insert(store: TableStore, name: str, batch: DataFrame) -> DataFrame:
+    """Append the rows of a match table whose key is not stored yet; returns them."""
+    _, columns, keys = match_log.LOGS[name]
+    target = written(store, name)
+    added = merge.new_rows(target, batch, keys)
+    streamed = match_log.resolved(store, name)
+    if streamed is not None:
+        added = merge.new_rows(streamed, added, keys)
+    split = merge.SLICE in target.columns
+    added = added.select(*columns, *[merge.match_slice()] * split)
+    return store.append(name, added, STORED_SCHEMAS[name], [merge.SLICE] if split else None).select(*columns)
+
+
 def _now() -> datetime:
     return datetime.now(timezone.utc)
 
@@ -90,17 +113,12 @@ def daily_roster_refresh(store: TableStore, responses: DataFrame,
 
 def insert_participants(store: TableStore, docs: DataFrame) -> DataFrame:
     """Append participant rows of (matchId, puuid) pairs not yet stored; returns them."""
-    batch = documents.participant_facts(docs)
-    added = merge.new_rows(stored(store, "match_by_summoners"), batch, merge.PARTICIPANT_KEYS)
-    return store.append("match_by_summoners", added.select(*MATCH_BY_SUMMONERS.fieldNames()),
-                        MATCH_BY_SUMMONERS)
+    return _insert(store, "match_by_summoners", documents.participant_facts(docs))
 
 
 def insert_match_headers(store: TableStore, docs: DataFrame) -> DataFrame:
     """Append header rows of match ids not yet stored; returns them."""
-    batch = documents.match_header(docs)
-    added = merge.new_rows(stored(store, "match_result"), batch, merge.HEADER_KEYS)
-    return store.append("match_result", added.select(*MATCH_RESULT.fieldNames()), MATCH_RESULT)
+    return _insert(store, "match_result", documents.match_header(docs))
 
 
 def quarantine_documents(store: TableStore, responses: DataFrame,
@@ -208,14 +226,17 @@ def json_snapshots(store: TableStore, position: int | None = None,
 # Maintenance ------------------------------------------------------------------------
 
 def stored_match_compaction(store: TableStore) -> DataFrame:
-    """Rewrite both match tables without repeated rows, each as one new version.
+    """Rewrite both match tables without repeated rows, each as one new version split into slices.
 
     Rows sharing a key are identical copies, so a distinct keeps one of each.
     Readers keep seeing the previous version until the new one is committed.
+    From then on an insert reads only the slices its matches belong to.
     """
-    written = store.replace_all({
-        "match_by_summoners": stored(store, "match_by_summoners").distinct(),
-        "match_result": stored(store, "match_result").distinct()})
+    names = ["match_by_summoners", "match_result"]
+    written = store.replace_all(
+        {name: stored(store, name).distinct().withColumn(merge.SLICE, merge.match_slice())
+         .repartition(merge.SLICE, F.pmod(F.xxhash64("matchId"), F.lit(8))) for name in names},
+        partition_by={name: [merge.SLICE] for name in names})
     return written["match_result"].select(*MATCH_RESULT.fieldNames())
 
 

@@ -8,20 +8,42 @@ key and skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riftlens.functions.columns import instant_to_utc_ntz
 from riftlens.schemas import LADDER_ENTRY_FIELDS, SUMMONERS_PUUID
 
 
+# Column by which stored matches are split, and how many game ids share a value of it.  Game ids
+# rise with time, so a value covers some days, and a batch of new matches touches few.
+SLICE, SLICE_IDS = "slice", 1_000_000
+
+
+def match_slice(match_id: str | Column = "matchId") -> Column:
+    """The slice a match is stored in, from the number at the end of its id; -1 without one."""
+    number = F.regexp_extract(match_id, r"([0-9]{1,15})$", 1).try_cast("bigint")
+    return F.coalesce(F.floor(number / SLICE_IDS), F.lit(-1)).cast("int").alias(SLICE)
+
+
 def new_rows(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Batch rows whose key is not in the target, one per key.
+    """Batch rows whose key is not in the target, one per key."""
+    return unstored(target, batch.dropDuplicates(keys), keys)
+
+
+def unstored(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """Batch rows whose key is not in the target.
 
     Only the target's key columns are read; how they meet the batch is left to
-    the planner, which ships the smaller side whole when its size allows.
+    the planner, which ships the smaller side whole when its size allows.  Of
+    a table split into slices, only those that the batch's matches belong to
+    are read: Spark prunes the others when it knows the batch.
     """
-    return batch.dropDuplicates(keys).join(target.select(*keys), keys, "left_anti")
+    if SLICE in target.columns:
+        # At most one row per slice of the table.
+        touched = batch.select(match_slice()).distinct().where(F.col(SLICE) >= -1)
+        target = target.join(F.broadcast(touched), SLICE, "left_semi")
+    return batch.join(target.select(*keys), keys, "left_anti")
 
 
 def insert_if_absent(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:

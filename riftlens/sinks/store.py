@@ -99,15 +99,30 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
 
-    def append(self, table: str, df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
+    def append(self, table: str, df: DataFrame, schema: T.StructType | None = None,
+               partition_by: list[str] | None = None) -> DataFrame:
         """Add ``df`` as a new part of the current version; returns the part as written."""
+        entry = self._append(table, df, partition_by)
+        self._commit(*entry)
+        return self._read_path(entry[3], schema or df.schema)
+
+    def _append(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> tuple[str, int, int, str]:
         v, parts = self._current(table)
         v = max(v, 1)
         p = (max(n for n, _ in parts) + 1) if parts else 1
         path = self._new_folder(table, v, p)
-        self._write(df, path, None)
-        self._commit(table, v, p, path)
-        return self._read_path(path, schema or df.schema)
+        self._write(df, path, partition_by)
+        return table, v, p, path
+
+    def append_all(self, tables: dict[str, DataFrame], replaced: dict[str, DataFrame] | None = None) -> None:
+        """Add a part to each of several tables and replace others, all in one commit."""
+        entries = [self._append(name, df) for name, df in tables.items()]
+        for name, df in (replaced or {}).items():
+            v = self._current(name)[0] + 1
+            path = self._new_folder(name, v, 1)
+            self._write(df, path, None)
+            entries.append((name, v, 1, path))
+        self._commit_all(entries)
 
     def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
                 schema: T.StructType | None = None) -> DataFrame:

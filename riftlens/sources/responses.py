@@ -45,15 +45,26 @@ def body_digest(body: str | Column = "body") -> Column:
     return F.sha2(F.col(body) if isinstance(body, str) else body, 256)
 
 
-def one_value(body: str | Column, schema: T.DataType) -> Column:
-    """The body's JSON value, or NULL unless the body is that one value and nothing else.
+# Field of the value that is read after a body to see whether the body ended there.
+END = "_end"
 
-    The JSON reader stops after the first value; read as an array, text after it
-    is an error or a second element.
+
+def one_value(body: str | Column, schema: T.StructType | T.MapType) -> Column:
+    """The body's JSON object, or NULL unless the body is that object and nothing else.
+
+    The JSON reader stops after the first value, whatever follows.  So the body
+    is read as the first of two array elements; the second holds a checksum of
+    the body.  Only if exactly the two come back did nothing else follow, not
+    even a bracket that closes the array early.
     """
     body = F.col(body) if isinstance(body, str) else body
-    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(schema))
-    return F.get(F.get(F.filter(F.array(values), lambda v: F.size(v) == 1), F.lit(0)), F.lit(0))
+    mark = F.xxhash64(body).cast("string")
+    text = F.concat(F.lit("["), body, F.lit(f',{{"{END}":"'), mark, F.lit('"}]'))
+    if isinstance(schema, T.StructType):
+        schema = T.StructType([*schema.fields, T.StructField(END, T.StringType())])
+    read = F.struct(F.from_json(text, T.ArrayType(schema)).alias("values"), mark.alias("mark"))
+    whole = F.filter(F.array(read), lambda r: (F.size(r["values"]) == 2) & (r["values"][1][END] == r["mark"]))
+    return F.get(F.get(whole, F.lit(0))["values"], F.lit(0))
 
 
 def response_triage(responses: DataFrame) -> DataFrame:
@@ -113,8 +124,12 @@ def parsed_profiles(responses: DataFrame) -> DataFrame:
 
 
 def player_profiles(responses: DataFrame) -> DataFrame:
-    """One current profile per puuid: the latest fetched (ties: higher revisionDate, lower key)."""
-    p = parsed_profiles(responses)
+    """One current profile per puuid, from accepted responses."""
+    return newest_profiles(parsed_profiles(responses))
+
+
+def newest_profiles(p: DataFrame) -> DataFrame:
+    """Of parsed profiles, the latest fetched of each puuid (ties: higher revisionDate, lower key)."""
     order = F.struct(
         (-F.unix_micros("fetched_at")).alias("t"),
         F.coalesce(-F.col("revisionDate"), F.lit(LONG_MAX)).alias("r"),
@@ -125,13 +140,15 @@ def player_profiles(responses: DataFrame) -> DataFrame:
 
 
 _JSON_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_TEXT_ARRAY = rf"^\s*\[\s*(?:{_JSON_TEXT}\s*(?:,\s*{_JSON_TEXT}\s*)*+)?\]\s*$"
+_ELEMENT = rf"(?:{_JSON_TEXT}|null)"
+_TEXT_ARRAY = rf"^\s*\[\s*(?:{_ELEMENT}\s*(?:,\s*{_ELEMENT}\s*)*+)?\]\s*$"
 
 
 def match_id_lists(responses: DataFrame) -> DataFrame:
     """One row per listed match id of each accepted id-list response (0-based position).
 
     Bodies that are not a JSON array of strings, and only that, give no rows.
+    A null among the strings is kept as a NULL id.
     """
     ids = F.when(F.col("body").rlike(_TEXT_ARRAY), F.from_json("body", T.ArrayType(T.StringType())))
     docs = accepted(responses, "match_ids").select(

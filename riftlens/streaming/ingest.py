@@ -6,7 +6,9 @@ jobs use, through ``foreachBatch``; the merges skip keys already stored, so a
 micro-batch replayed after a failure changes nothing.  Monitors keep their
 running aggregates in the streaming state store (no watermark: late rows of
 any age still count) and append every update to a change log in the table
-store; the current result is the latest update of each key.
+store; the current result is the latest update of each key.  Where several
+documents of a match compete, candidates are logged and the earliest is chosen
+when the log is read, so batches and their order don't matter.
 
 Progress is kept in a checkpoint folder inside the store, so a stopped query
 started again with the same store resumes where it left off.
@@ -22,8 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riftlens.functions.columns import epoch_ms_hour
 from riftlens.operators import documents
-from riftlens.plans.jobs import append_ladder, hourly_match_ingest
+from riftlens.plans.jobs import append_ladder, quarantine_documents
 from riftlens.schemas import API_RESPONSES
+from riftlens.sinks import match_log
 from riftlens.sinks.store import TableStore
 from riftlens.sources.responses import accepted, body_digest
 
@@ -95,14 +98,18 @@ def compact_changelog(store: TableStore, table: str, keys: list[str]) -> DataFra
 
 def match_stream_ingest(store: TableStore, stream: DataFrame,
                         available_now: bool = True) -> StreamingQuery:
-    """Keep stored participant rows and headers current from a stream of responses.
+    """Keep participant rows and headers current from a stream of responses.
 
-    Each micro-batch quarantines invalid documents, then appends new
-    participant rows, then new headers, exactly as the hourly job does.
+    Each micro-batch quarantines invalid documents, then logs participant
+    rows, then headers.  Readers of the stored tables see them at once; where
+    batches bring different documents of a match, the earliest fetched counts.
     """
     def ingest(batch: DataFrame, epoch: int) -> None:
         batch = batch.where((F.col("kind") == "match") & (F.col("status") == 200)).persist()
-        hourly_match_ingest(store, batch)
+        checked = documents.checked_documents(batch)
+        quarantine_documents(store, batch, checked)
+        for table, rows in match_log.candidates(batch, checked).items():
+            store.append(table, rows)
         batch.unpersist()
 
     return run_to_end(stream, store, "match_stream_ingest", ingest, available_now=available_now)
@@ -123,31 +130,24 @@ def roster_stream_ingest(store: TableStore, stream: DataFrame,
 
 def hourly_match_counts_stream(store: TableStore, stream: DataFrame,
                                available_now: bool = True) -> StreamingQuery:
-    """Running per-match state: game-start hour, queue and first landing of each match.
+    """Log the game-start hour and queue of each batch's earliest valid document of a match."""
+    def log(batch: DataFrame, epoch: int) -> None:
+        batch = batch.where((F.col("kind") == "match") & (F.col("status") == 200)).persist()
+        docs = documents.chosen_documents(batch).select(
+            *documents.ORIGIN, epoch_ms_hour("gameCreation").alias("window_start"), "queueId")
+        bodies = documents.landed_bodies(batch).dropDuplicates(documents.ORIGIN)
+        store.append("match_windows_log", docs.join(bodies, documents.ORIGIN))
+        batch.unpersist()
 
-    Validity is kept as a grouping column rather than filtered on, so the
-    document parse is evaluated once per row; the rollup counts valid ones.
-    """
-    docs = documents.document_checks(stream)
-    rows = docs.select(
-        F.col("meta")["matchId"].alias("matchId"),
-        epoch_ms_hour(F.col("info")["gameCreation"].try_cast("bigint")).alias("window_start"),
-        F.col("queueId"), F.col("reason").isNull().alias("valid"), "fetched_at")
-    state = rows.groupBy("matchId", "window_start", "queueId", "valid").agg(
-        F.min("fetched_at").alias("first_fetched_at"))
-    return run_to_end(state, store, "hourly_match_counts", changelog(store, "match_windows_log"),
-                      "update", available_now)
+    return run_to_end(stream, store, "hourly_match_counts", log, available_now=available_now)
 
 
 def hourly_match_counts(store: TableStore) -> DataFrame:
-    """Distinct matches per game-start hour and queue; each match counted once."""
-    per = latest(store, "match_windows_log", ["matchId", "window_start", "queueId", "valid"])
-    one = per.where(F.col("valid")).groupBy("matchId").agg(F.min_by(F.struct("window_start", "queueId"),
-                                              F.struct("first_fetched_at", "window_start",
-                                                       "queueId")).alias("w"))
-    return (one.groupBy(F.col("w.window_start").alias("window_start"),
-                        F.col("w.queueId").alias("queueId"))
-            .agg(F.count(F.lit(1)).alias("matches")))
+    """Distinct matches per game-start hour and queue, each where its earliest document puts it."""
+    log = store.read("match_windows_log")
+    return (log.select(*documents.ORIGIN, "window_start", "queueId").distinct()
+            .join(documents.earliest_documents(log, log), documents.ORIGIN, "left_semi")
+            .groupBy("window_start", "queueId").agg(F.count(F.lit(1)).alias("matches")))
 
 
 def response_stream_dedupe(store: TableStore, stream: DataFrame,
