@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riftlens.functions.columns import POSITIONS, epoch_ms_date, patch_of, patch_order
+from riftlens.functions.columns import POSITIONS, count_true, epoch_ms_date, patch_of, patch_order
 
 OBJECTIVES = ["firstBaron", "firstDragon", "firstInhibitor", "riftHerald"]
 
@@ -229,6 +229,25 @@ def ranked_by_patch_cohort(participants: DataFrame, match_result: DataFrame,
     return patch_rows(participants, match_result, columns)
 
 
+def champion_result_totals(participants: DataFrame, match_result: DataFrame) -> DataFrame:
+    """Games and wins of each champion by patch, platform and position, with every subtotal.
+
+    by_patch, by_platform and by_position tell which of the three a row is
+    split by.  Rows are counted at the finest grain first, so the eight
+    combinations are formed from few rows.
+    """
+    split = ["patch", "platformId", "teamPosition"]
+    heads = match_result.select("matchId", patch_of("gameVersion").alias("patch"), "platformId").distinct()
+    fine = (distinct_rows(participants, ["championId", "teamPosition", "win"]).join(heads, "matchId")
+            .groupBy("championId", *split).agg(F.count("*").alias("games"), count_true("win").alias("wins")))
+    sets = [[F.col("championId"), *[F.col(c) for i, c in enumerate(split) if kept >> i & 1]] for kept in range(8)]
+    return (fine.groupingSets(sets, "championId", *split).agg(
+        *[(F.grouping(c) == 0).alias(flag) for c, flag in zip(split, ("by_patch", "by_platform", "by_position"))],
+        F.sum("games").alias("games"), F.sum("wins").alias("wins"))
+        .select("championId", "by_patch", "by_platform", "by_position", *split, "games", "wins",
+                (F.col("wins") / F.col("games")).alias("win_rate")))
+
+
 RUNE_SETUP = ("array<struct<styles: array<struct<description: string, style: bigint, "
               "selections: array<struct<perk: bigint>>>>>>")
 
@@ -238,8 +257,11 @@ def rune_win_rates(participants: DataFrame) -> DataFrame:
 
     Rune setups are stored as JSON or, in older rows, in Python notation; both
     are read alike.  A missing or unreadable setup has neither keystone nor
-    style, and its games form a group of their own.
+    style, and its games form a group of their own.  Players share few
+    different setups, so games are counted by setup before any is parsed.
     """
+    by_setup = (distinct_rows(participants, ["championId", "win", "perks"]).groupBy("championId", "perks")
+                .agg(F.count("*").alias("games"), count_true("win").alias("wins")))
     text = F.regexp_replace("perks", r"(?<=[:,\[]\s{0,2})None\b", "null")
     text = F.regexp_replace(text, r"(?<=[:,\[]\s{0,2})True\b", "true")
     text = F.regexp_replace(text, r"(?<=[:,\[]\s{0,2})False\b", "false")
@@ -250,10 +272,8 @@ def rune_win_rates(participants: DataFrame) -> DataFrame:
     def style(kind: str) -> Column:
         return F.get(F.filter(styles, lambda s: s["description"] == kind), F.lit(0))
 
-    games = participants.select(
-        "matchId", "puuid", "championId", "win",
-        F.get(style("primaryStyle")["selections"], F.lit(0))["perk"].alias("keystone"),
-        style("subStyle")["style"].alias("sub_style")).distinct()
-    return (games.groupBy("championId", "keystone", "sub_style")
-            .agg(F.count("*").alias("games"), F.count_if("win").alias("wins"))
+    return (by_setup.select("championId", F.get(style("primaryStyle")["selections"], F.lit(0))["perk"].alias("keystone"),
+                            style("subStyle")["style"].alias("sub_style"), "games", "wins")
+            .groupBy("championId", "keystone", "sub_style")
+            .agg(F.sum("games").alias("games"), F.sum("wins").alias("wins"))
             .withColumn("win_rate", F.col("wins") / F.col("games")))

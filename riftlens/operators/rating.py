@@ -2,15 +2,16 @@
 
 Model: a team's strength is the mean rating of its players, and the chance
 that a team beats the other is the logistic function of the strength gap
-(a Bradley-Terry model on teams).  Ratings are fitted by full-batch gradient
-ascent with momentum on the log-likelihood with a small L2 pull towards zero:
+(a Bradley-Terry model on teams).  Ratings are fitted by accelerated gradient
+ascent on the log-likelihood with a small L2 pull towards zero:
 every round computes each match's predicted result from the current ratings,
 spreads the prediction error back to the match's players, and moves each rating
-by its mean error.  The fit ends when no rating is pulled any more.  Ratings stay distributed (one row per player); each round is a
+by its mean error.  The fit ends when no rating is pulled any more; step and
+momentum follow from bounds on the curvature, which guarantee that.  Ratings stay distributed (one row per player); each round is a
 few joins and aggregations; the participant rows are kept clustered by player
 and by match, so a round shuffles only the ratings, the rated rows and the
 gradients, never the stored games.  Ratings are checkpointed to the shared
-folder every few rounds.
+folder after every round.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 
 from riftlens.operators.matches import distinct_rows
 
-STEP = 4.0
-MOMENTUM = 0.7
 L2 = 0.01
+# A chance changes by at most a quarter of the strength gap, which the ten players' ratings, a fifth each, make up.
+STEEPEST = 0.25 * 10 / 5
 # The fit ends when no rating's gradient is larger.
 TOLERANCE = 1e-3
 
@@ -53,54 +54,44 @@ def _match_errors(games: DataFrame, ratings: DataFrame) -> DataFrame:
     return per.select("matchId", p.alias("p"), (F.col("y") - p).alias("err"))
 
 
-CHECKPOINT_EVERY = 5
+# Rounds between two tests for the end.
+TEST_EVERY = 5
 
 
-def fit_ratings(games: DataFrame, step: float = STEP, l2: float = L2,
-                tolerance: float = TOLERANCE) -> DataFrame:
+def fit_ratings(games: DataFrame, l2: float = L2, tolerance: float = TOLERANCE) -> DataFrame:
     """(puuid, rating), settled to ``tolerance`` from all-zero ratings.
 
     A player's gradient is the mean, over their games, of their side's result
-    minus its predicted chance, less the pull towards zero.  Should gradients
-    grow well past their smallest value, the step is halved.
+    minus its predicted chance, less the pull towards zero.  ``ahead`` is the
+    rating moved on by its momentum, where the next gradient is taken.
     """
+    step = 1 / (STEEPEST + l2)
+    slow = (l2 * step) ** 0.5
+    momentum = (1 - slow) / (1 + slow)
     # The games are kept twice, clustered by player and by match, so each round
     # only shuffles the rated rows (to their match) and the gradients (to their
     # player); ratings stay clustered by player from round to round.
     by_player = games.repartition("puuid").persist()
     by_match = games.repartition("matchId").persist()
     state = (by_player.select("puuid").distinct()
-             .select("puuid", F.lit(0.0).alias("rating"), F.lit(0.0).alias("speed"), F.lit(0.0).alias("pull"))
+             .select("puuid", F.lit(0.0).alias("rating"), F.lit(0.0).alias("ahead"), F.lit(0.0).alias("pull"))
              .repartition("puuid").checkpoint())
-    cached: list[DataFrame] = []
-    done, best = 0, float("inf")
-    while True:
-        err = _match_errors(by_player, state.select("puuid", "rating"))
+    largest, done = float("inf"), 0
+    while largest is not None and largest >= tolerance:
+        err = _match_errors(by_player, state.select("puuid", F.col("ahead").alias("rating")))
         grads = (by_match.join(err, "matchId").groupBy("puuid")
                  .agg(F.avg(F.col("side") * F.col("err")).alias("g")))
-        pull = F.coalesce(F.col("g"), F.lit(0.0)) - l2 * F.col("rating")
-        speed = MOMENTUM * F.col("speed") + step * F.col("pull")
+        pull = F.coalesce(F.col("g"), F.lit(0.0)) - l2 * F.col("ahead")
+        moved = F.col("ahead") + step * F.col("pull")
         state = (state.drop("pull").join(grads, "puuid", "left").withColumn("pull", pull)
-                 .select("puuid", (F.col("rating") + speed).alias("rating"), speed.alias("speed"), "pull"))
+                 .select("puuid", moved.alias("rating"),
+                         (moved + momentum * (moved - F.col("rating"))).alias("ahead"), "pull").checkpoint())
         done += 1
-        if done % CHECKPOINT_EVERY == 0:
-            state = state.checkpoint()
-            for c in cached:
-                c.unpersist()
-            cached = []
-        else:
-            state = state.persist()
-            cached.append(state)
-        largest = state.agg(F.max(F.abs("pull"))).first()[0]
-        if largest is None or largest < tolerance:
-            break
-        if largest > 4 * best:
-            step, best = step / 2, largest
-        best = min(best, largest)
-    state = state.select("puuid", "rating").checkpoint()
-    for c in [*cached, by_player, by_match]:
+        if done % TEST_EVERY == 0:
+            largest = state.agg(F.max(F.abs("pull"))).first()[0]
+    for c in (by_player, by_match):
         c.unpersist()
-    return state
+    return state.select("puuid", "rating")
 
 
 def player_skill_ratings(participants: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riftlens.functions.columns import ntz_hour_text
+from riftlens.functions.columns import instant_to_utc_ntz, ntz_hour_text
 
 ROSTER_SIZE = 300
 
@@ -110,3 +110,49 @@ def recent_matches_per_player(match_result: DataFrame, k: int = 5) -> DataFrame:
            .where(F.col("position") <= k)
            .dropDuplicates(["puuid", "matchId"]))
     return top.select("puuid", "position", "matchId", "gameCreation", "queueId")
+
+
+def roster_periods(summoners: DataFrame, n: int = ROSTER_SIZE) -> DataFrame:
+    """When each player was among the newest ``n`` ladder rows: summonerId, since, until (NULL: still).
+
+    A row stays until newer fetches have brought enough rows to push it out,
+    which the running number of rows per fetch tells; adjoining periods of a
+    player are merged.  Only the first ``n`` rows of a fetch can be in a
+    roster, so the windows over all fetches see few rows.
+    """
+    all_time = Window.orderBy("regDate").rowsBetween(Window.unboundedPreceding, 0)
+    fetches = (summoners.groupBy("regDate").agg(F.count("*").alias("rows"))
+               .select("regDate", F.sum("rows").over(all_time).alias("upto")))
+    place = F.row_number().over(Window.partitionBy("regDate").orderBy("summonerId"))
+    # A row leaves with the first fetch whose running number passes ``lasts``.
+    rows = (summoners.select("summonerId", "regDate").withColumn("place", place).where(F.col("place") <= n)
+            .join(fetches, "regDate")
+            .select("summonerId", F.col("regDate").alias("since"), (F.col("upto") + n - F.col("place")).alias("lasts"),
+                    F.lit(None).cast("timestamp_ntz").alias("fetch")))
+    marks = fetches.select(F.lit(None).cast("string").alias("summonerId"), F.lit(None).cast("timestamp_ntz").alias("since"),
+                           F.col("upto").alias("lasts"), F.col("regDate").alias("fetch"))
+    onward = Window.orderBy(F.desc("lasts"), F.col("fetch").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    periods = (rows.unionByName(marks).withColumn("until", F.last("fetch", ignorenulls=True).over(onward))
+               .where("since is not null").select("summonerId", "since", "until"))
+    own = Window.partitionBy("summonerId").orderBy("since")
+    end = F.coalesce("until", F.lit("9999-12-31").cast("timestamp_ntz"))
+    before = F.max(end).over(own.rowsBetween(Window.unboundedPreceding, -1))
+    new = F.sum(F.coalesce((F.col("since") > before).cast("int"), F.lit(1))).over(own.rowsBetween(Window.unboundedPreceding, 0))
+    return (periods.withColumn("before", before).withColumn("period", new).groupBy("summonerId", "period")
+            .agg(F.min("since").alias("since"),
+                 F.when(F.count("until") == F.count("*"), F.max("until")).alias("until")).drop("period"))
+
+
+def past_cohort(participants: DataFrame, match_result: DataFrame, profiles: DataFrame, summoners: DataFrame,
+                columns: list[str], n: int = ROSTER_SIZE) -> DataFrame:
+    """Participant rows of games that a player began while in the roster, one per (matchId, puuid)."""
+    periods = roster_periods(summoners, n)
+    players = profiles.select("puuid", F.col("id").alias("of_player")).distinct().join(
+        periods.select("summonerId").distinct(), F.col("of_player") == F.col("summonerId"), "left_semi")
+    began = instant_to_utc_ntz(F.timestamp_millis("gameCreation"))
+    games = match_result.select(F.col("matchId").alias("of_match"), began.alias("began")).distinct()
+    rows = (participants.select("matchId", "puuid", *columns).distinct().join(players, "puuid")
+            .join(games, F.col("matchId") == F.col("of_match")))
+    inside = ((F.col("of_player") == F.col("summonerId")) & (F.col("began") >= F.col("since"))
+              & (F.col("until").isNull() | (F.col("began") < F.col("until"))))
+    return rows.join(periods, inside, "left_semi").select("matchId", "puuid", *columns)

@@ -1,4 +1,4 @@
-"""Collection jobs: ask the API for what is missing, land every response, store the matches.
+"""Collection jobs: ask the API for what is missing, land every response, store what came.
 
 A job takes ``fetch``, a function from requests (kind, key) to responses (the
 columns of landed responses and ``attempts``), one row per request; build it
@@ -10,26 +10,31 @@ stopped after landing is completed by the next one from what has landed.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riftlens.operators import collection, matches, roster
-from riftlens.plans.jobs import hourly_match_ingest, stored
+from riftlens.plans.jobs import append_ladder, hourly_match_ingest, publish_roster, stored
 from riftlens.schemas import API_RESPONSES, MATCH_BY_SUMMONERS
 from riftlens.sinks.store import TableStore
+from riftlens.sources.responses import player_profiles
 
 Fetch = Callable[[DataFrame], DataFrame]
 
 LANDED = "landed_responses"
-LANDED_SCHEMA = T.StructType([*API_RESPONSES.fields, T.StructField("attempts", T.LongType())])
+LADDER = "RANKED_SOLO_5x5"
+# ``run`` names the daily run that asked; hourly runs have none.
+LANDED_SCHEMA = T.StructType([*API_RESPONSES.fields, T.StructField("attempts", T.LongType()),
+                              T.StructField("run", T.StringType())])
 
 
-def land(store: TableStore, fetch: Fetch, kind: str, keys: DataFrame) -> DataFrame:
+def land(store: TableStore, fetch: Fetch, kind: str, keys: DataFrame, run: str | None = None) -> DataFrame:
     """Request ``kind`` for every distinct key and land the responses; returns them as landed."""
     requests = keys.toDF("key").where("key is not null").distinct().select(F.lit(kind).alias("kind"), "key")
-    answers = fetch(requests).select(*[F.col(f.name).cast(f.dataType) for f in LANDED_SCHEMA.fields])
+    answers = fetch(requests).withColumn("run", F.lit(run)).select(*[F.col(f.name).cast(f.dataType) for f in LANDED_SCHEMA.fields])
     return store.append(LANDED, answers, LANDED_SCHEMA)
 
 
@@ -62,7 +67,7 @@ def hourly_match_collection(store: TableStore, fetch: Fetch, strict: bool = Fals
     plan = collection.match_fetch_plan(lists.unionByName(known), stored(store, "match_result"))
     documents = land(store, fetch, "match", plan.select("matchId"))
     # Includes documents that an earlier, stopped run landed without storing them.
-    waiting = (store.read(LANDED, LANDED_SCHEMA).where("kind = 'match'").drop("attempts")
+    waiting = (store.read(LANDED, LANDED_SCHEMA).where("kind = 'match'").drop("attempts", "run")
                .join(stored(store, "match_result").select(F.col("matchId").alias("key")), "key", "left_anti")
                .select(*API_RESPONSES.fieldNames()))
     added = _store_matches(store, waiting, strict)
@@ -72,6 +77,36 @@ def hourly_match_collection(store: TableStore, fetch: Fetch, strict: bool = Fals
         "kind", "key", "attempts", "status", _count("headers_added"), _count("participants_added"))
 
 
+def daily_roster_collection(store: TableStore, fetch: Fetch, run: str | None = None,
+                            roster_size: int = roster.ROSTER_SIZE) -> DataFrame:
+    """Fetch the ladder and its newest players' profiles, store both and publish them; one row per request.
+
+    ``run`` names the run, by default after today's date.  A run that stopped
+    is started again under its name: what it landed is not requested again,
+    and entries and profiles already stored are not added twice.
+    """
+    run = run or datetime.now(timezone.utc).strftime("%Y-%m-%d")
+
+    def ask(kind: str, keys: DataFrame) -> DataFrame:
+        keys = keys.toDF("key")
+        if store.has(LANDED):
+            done = store.read(LANDED, LANDED_SCHEMA).where((F.col("run") == run) & (F.col("kind") == kind))
+            keys = keys.join(done.select("key"), "key", "left_anti")
+        land(store, fetch, kind, keys, run)
+        return store.read(LANDED, LANDED_SCHEMA).where((F.col("run") == run) & (F.col("kind") == kind))
+
+    ladder = ask("ladder", store.spark.createDataFrame([(LADDER,)], "key string"))
+    entries = append_ladder(store, ladder).count()
+    profiles = ask("profile", roster.profile_fetch_keys(stored(store, "summoners"), roster_size).select("summonerId"))
+    known = stored(store, "summoners_puuid").select("puuid", F.lit(True).alias("known")).distinct()
+    merged = (player_profiles(profiles).select("puuid", "key").join(known, "puuid", "left").groupBy("key").agg(
+        F.count_if(F.col("known").isNull()).alias("rows_added"), F.count("known").alias("rows_updated"))).checkpoint()
+    publish_roster(store, profiles.select(*API_RESPONSES.fieldNames()), roster_size)
+    first = ladder.withColumn("rows_added", F.lit(entries).cast("long")).withColumn("rows_updated", F.lit(0).cast("long"))
+    return first.unionByName(profiles.join(merged, "key", "left")).select(
+        "kind", "key", "attempts", "status", _count("rows_added"), _count("rows_updated"))
+
+
 def orphan_match_repair(store: TableStore, fetch: Fetch) -> DataFrame:
     """Fetch again every match stored only in part and add its missing rows.
 

@@ -98,6 +98,11 @@ def daily_roster_refresh(store: TableStore, responses: DataFrame,
     published player directory.
     """
     append_ladder(store, responses)
+    return publish_roster(store, responses, roster_size)
+
+
+def publish_roster(store: TableStore, responses: DataFrame, roster_size: int = roster.ROSTER_SIZE) -> DataFrame:
+    """Merge landed profiles and publish them with the ladder snapshot and the directory; returns the latter."""
     batch = merge.profile_batch(resp.player_profiles(responses))
     merged = merge.upsert_profiles(stored(store, "summoners_puuid"), batch).persist()
     # The profiles and both published snapshots become visible in one commit.

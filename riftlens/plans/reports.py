@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riftlens.operators import approx, ladder, matches, monitoring, ranking, roster
+from riftlens.operators import activity, approx, ladder, matches, monitoring, ranking, roster
 from riftlens.sources import tables
 
 
@@ -126,3 +126,18 @@ def ladder_climb(spark: SparkSession, folder: str) -> DataFrame:
 
 def rune_win_rates(spark: SparkSession, folder: str) -> DataFrame:
     return matches.rune_win_rates(tables.participants(spark, folder))
+
+
+def champion_result_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return matches.champion_result_totals(tables.participants(spark, folder), tables.match_result(spark, folder))
+
+
+def concurrent_games(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.concurrent_games(tables.match_result(spark, folder))
+
+
+def best_champions_past_rosters(spark: SparkSession, folder: str) -> DataFrame:
+    """The champion ranking over games that players began while they were top players."""
+    return ranking.best_champions(roster.past_cohort(
+        tables.participants(spark, folder), tables.match_result(spark, folder), tables.profiles(spark, folder),
+        tables.summoners(spark, folder), ranking.RANKING_COLUMNS))

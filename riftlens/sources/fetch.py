@@ -70,11 +70,11 @@ def _fetcher(transport: Transport, max_attempts: int, wait_s: float,
 def fetch_by_key(keys: DataFrame, kind: str, path: F.Column, transport: Transport,
                  partitions: int = 2, max_attempts: int = 5, wait_s: float = 10.0,
                  sleep: Callable[[float], None] = time.sleep) -> DataFrame:
-    """One response row per distinct ``key`` of ``keys``, fetched from ``path``.
+    """One response row per distinct ``key`` of ``keys``, fetched from ``path``, an expression over its columns.
 
     ``partitions`` caps how many tasks call the API at once.
     """
-    requests = (keys.select("key").where(F.col("key").isNotNull()).distinct()
+    requests = (keys.where(F.col("key").isNotNull()).dropDuplicates(["key"])
                 .select(F.lit(kind).alias("kind"), "key", path.alias("path"))
                 .repartition(partitions, "key"))
     return requests.mapInPandas(_fetcher(transport, max_attempts, wait_s, sleep), FETCH_SCHEMA)
