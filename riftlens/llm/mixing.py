@@ -50,12 +50,13 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, volume:
 
 
 def mix_sources(docs: DataFrame, seed: int = 11, weights: tuple[int, ...] = WEIGHTS,
-                volume: float = 1.5, most: float = 2.0) -> DataFrame:
+                volume: float = 1.5, most: float = 2.0, tie: Column | None = None) -> DataFrame:
     """How much of each document the mix takes: one row per input row.
 
     Returns doc_id, source, row_key, size (words), source_size, target, epochs
-    (whole passes over the source), extra (the last, partial pass takes it)
-    and ``taken`` = size times the passes that include the document.  The
+    (whole passes over the source), extra (the last, partial pass takes it),
+    ``taken`` = size times the passes that include the document, and for rows
+    equal in doc_id, text and ``tie`` the number of each among its ``copies``.  The
     partial pass takes the documents whose middle lies before the cut, so a
     source misses its target by at most half a document.
 
@@ -65,7 +66,7 @@ def mix_sources(docs: DataFrame, seed: int = 11, weights: tuple[int, ...] = WEIG
     ignored.
     """
     rows = staged(docs.select(
-        "doc_id", "source", row_key(seed).alias("row_key"),
+        "doc_id", "source", row_key(seed).alias("row_key"), (F.lit(0) if tie is None else tie).cast("long").alias("tie"),
         word_count(F.col("text")).alias("size")), "mix-sizes")
     # A source's documents spread over about sqrt(n) even ranges of the random key, so neither
     # a range nor the list of range totals grows past that.
@@ -80,9 +81,11 @@ def mix_sources(docs: DataFrame, seed: int = 11, weights: tuple[int, ...] = WEIG
     offsets = (totals.withColumn("offset", F.coalesce(F.sum("range_size").over(earlier), F.lit(0)))
                .join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
                .select("name", F.col("range").alias("of_range"), "offset", "source_size", "target"))
-    running = (Window.partitionBy("source", "range").orderBy("row_key", "doc_id", "size")
-               .rowsBetween(Window.unboundedPreceding, 0))
-    return (rows.withColumn("upto", F.sum("size").over(running))
+    order = Window.partitionBy("source", "range").orderBy("row_key", "tie")
+    running = order.rowsBetween(Window.unboundedPreceding, 0)
+    with_equals = order.rangeBetween(Window.unboundedPreceding, 0)
+    return (rows.withColumns({"upto": F.sum("size").over(running), "copy": F.row_number().over(order) - F.rank().over(order) + 1,
+                              "copies": F.count("*").over(with_equals) - F.rank().over(order) + 1})
             .join(offsets, F.col("source").eqNullSafe(F.col("name"))
                   & (F.col("range") == F.col("of_range")))
             .withColumn("epochs", F.floor(F.coalesce(F.try_divide("target", "source_size"),
@@ -91,7 +94,7 @@ def mix_sources(docs: DataFrame, seed: int = 11, weights: tuple[int, ...] = WEIG
                         < F.col("target") - F.col("epochs") * F.col("source_size"))
             .withColumn("taken", F.col("size") * (F.col("epochs") + F.col("extra").cast("int")))
             .select("doc_id", "source", "row_key", "size", "source_size", "target", "epochs",
-                    "extra", "taken"))
+                    "extra", "taken", "tie", "copy", "copies"))
 
 
 def row_key(seed: int) -> Column:
@@ -101,16 +104,25 @@ def row_key(seed: int) -> Column:
 def mixed_documents(docs: DataFrame, seed: int = 11) -> DataFrame:
     """The mix itself: every document with words, once per pass that includes it.
 
-    The plan reduces to one row per source: whole passes, and the key at which
-    the partial pass ends.
+    The plan reduces to one row per source: whole passes, and the row at which
+    the partial pass ends.  Of rows equal in every column the pass may end
+    between two.  NULL and empty texts are left out; other columns are kept.
     """
-    cuts = staged(mix_sources(docs, seed).groupBy(F.col("source").alias("of_source"))
-                  .agg(F.max("epochs").alias("epochs"),
-                       F.max(F.when(F.col("extra"), F.col("row_key"))).alias("last_key")), "mix-cuts")
-    passes = F.col("epochs") + F.coalesce((F.col("key") <= F.col("last_key")).cast("int"), F.lit(0))
-    return (docs.select(F.struct(*docs.columns).alias("row"), "source", row_key(seed).alias("key"))
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    tie = F.xxhash64(F.to_json(F.struct(*others))) if others else F.lit(0)
+    end = F.struct("row_key", "tie", "copy", "copies")
+    cuts = staged(mix_sources(docs, seed, tie=tie).where("size > 0").groupBy(F.col("source").alias("of_source"))
+                  .agg(F.max("epochs").alias("epochs"), F.max(F.when(F.col("extra"), end)).alias("end")), "mix-cuts")
+    rows = (docs.select(F.struct(*docs.columns).alias("row"), "source", row_key(seed).alias("row_key"), tie.alias("tie"))
             .where(F.col("row.text").rlike(WORD))
-            .join(cuts, F.col("source").eqNullSafe(F.col("of_source")))
-            .where(passes > 0)
-            .withColumn("pass", F.explode(F.sequence(F.lit(1), passes.cast("int"))))
+            .join(cuts, F.col("source").eqNullSafe(F.col("of_source"))))
+    here, last = F.struct("row_key", "tie"), F.struct("end.row_key", "end.tie")
+    whole = F.col("end.copy") == F.col("end.copies")
+    passes = F.col("epochs") + F.coalesce(((here < last) | ((here == last) & whole)).cast("int"), F.lit(0))
+    mixed = rows.withColumn("times", passes)
+    if not cuts.where(~whole).isEmpty():
+        # Equal rows of which the partial pass takes some: one stands for all those taken.
+        mixed = mixed.unionByName(rows.where((here == last) & ~whole).dropDuplicates(["source"])
+                                  .withColumn("times", F.col("end.copy").cast("long")))
+    return (mixed.where("times > 0").withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
             .select("row.*"))
