@@ -137,8 +137,9 @@ def repeated_ranges(keyed: DataFrame) -> DataFrame:
     if True in words:
         runs = runs.unionByName(_search_windows(copies))
     runs = runs.groupBy("anchor", "segment").agg(F.collect_set(F.struct("run_start", "run_end")).alias("runs"))
-    known = (shared.select("anchor", "segment", F.col("first.doc_id").alias("first_doc"))
-             .join(runs, ["anchor", "segment"], "left"))
+    # Staged, so that a segment of very many documents can be split over tasks in the join.
+    known = staged(shared.select("anchor", "segment", F.col("first.doc_id").alias("first_doc"))
+                   .join(runs, ["anchor", "segment"], "left"), "known-segments")
     # The smallest document of a segment loses the runs found; all others lose the whole segment.
     cut = F.when(F.col("doc_id") > F.col("first_doc"), F.array(F.struct("start", "end"))).otherwise(
         F.transform("runs", lambda r: F.struct((F.col("start") + r["run_start"]).alias("start"),
