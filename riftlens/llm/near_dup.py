@@ -28,8 +28,8 @@ from riftlens.operators.components import connected_components
 BANDS, ROWS = 32, 4
 # Texts of a bucket that all its texts are compared with.
 HUBS = 12
-# Texts that one row holds when whole groups are compared.
-BLOCK = 64
+# Texts and bytes of text that one row holds, on average, when whole groups are compared.
+BLOCK, BLOCK_BYTES = 64, 4 << 20
 
 
 def shingle_set(text: str | None, n: int = 5) -> np.ndarray:
@@ -164,15 +164,29 @@ def remaining_links(shared: DataFrame, members: DataFrame, texts: DataFrame, thr
             .select(F.lit("component").alias("kind"), F.col("component").alias("group"), "node", "component")
             .unionByName(asked.where("kind = 'bucket'")))
 
-    def blocks(rows: DataFrame) -> DataFrame:
-        sizes = rows.groupBy("kind", "group").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-        return (rows.join(sizes, ["kind", "group"]).join(texts, "node")
-                .groupBy("kind", "group", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
+    lengths = texts.select("node", F.octet_length("text").alias("bytes"))
+
+    def counts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.join(lengths, "node").groupBy("kind", "group").agg(F.ceil(F.greatest(
+            F.count("*") / BLOCK, F.sum("bytes") / BLOCK_BYTES, F.lit(1))).alias(name))
+
+    # Staged, so that the rows of a very large group need not meet in one task to learn its number of blocks.
+    groups_in = staged(counts(held, "blocks").join(counts(asked, "asked_blocks"), ["kind", "group"]), "compared-groups")
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return (rows.join(groups_in.select("kind", "group", F.col(name).alias("of")), ["kind", "group"]).join(texts, "node")
+                .groupBy("kind", "group", F.pmod(F.xxhash64("node"), "of").alias("block"))
                 .agg(F.collect_list(F.struct("component", "text")).alias("t"))
                 .select("kind", "group", "block", F.col("t.component").alias("components"), F.col("t.text").alias("texts")))
 
-    both = blocks(held).join(blocks(asked).withColumnsRenamed(
-        {"block": "asked_block", "components": "asked_components", "texts": "asked_texts"}), ["kind", "group"])
+    # Blocks meet by their own numbers, so a group's texts spread over tasks like those of many groups.
+    meetings = (groups_in.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                .withColumn("asked_block", F.explode(F.sequence(F.lit(0), F.col("asked_blocks") - 1)))
+                .select("kind", "group", "block", "asked_block"))
+    both = (meetings.join(blocks(held, "blocks"), ["kind", "group", "block"])
+            .join(blocks(asked, "asked_blocks").withColumnsRenamed(
+                {"block": "asked_block", "components": "asked_components", "texts": "asked_texts"}),
+                ["kind", "group", "asked_block"]))
     return both.repartition("kind", "group", "block", "asked_block").mapInPandas(_similar_blocks(threshold), "src long, dst long")
 
 
@@ -237,14 +251,13 @@ def without_near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
     """The documents with one of each group of near duplicates, the smallest doc_id.
 
     Rows that share a doc_id but not the text are judged each; of rows equal in
-    both, one stays.  Rows without doc_id all stay.
+    both, one stays.  Rows without doc_id all stay.  Any other columns are kept.
     """
-    judged = staged(judged_texts(docs, threshold).where("doc_id is not null").select(
-        F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text"), "kept"), "judged-texts")
-    same = (F.col("doc_id") == F.col("of_doc")) & (F.xxhash64("text") == F.col("of_text"))
-    left = docs.join(judged.where(~F.col("kept")).select("of_doc", "of_text").distinct(), same, "left_anti")
-    twice = staged(judged.where("kept").groupBy("of_doc", "of_text").count().where("count > 1").drop("count"), "repeated-rows")
-    if twice.isEmpty():
-        return left
-    return left.join(twice, same, "left_anti").unionByName(
-        left.join(twice, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    judged = staged(judged_texts(docs, threshold).where("doc_id is not null").select("doc_id", "text_key", "kept"), "judged-texts")
+    text = ["doc_id", "text_key"]
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct(*docs.columns).alias("row"))
+    left = rows.join(judged.where(~F.col("kept")).select(*text).distinct(), text, "left_anti")
+    twice = staged(judged.where("kept").groupBy(*text).count().where("count > 1").drop("count"), "repeated-rows")
+    if not twice.isEmpty():
+        left = left.join(twice, text, "left_anti").unionByName(left.join(twice, text, "left_semi").dropDuplicates(text))
+    return left.select("row.*")

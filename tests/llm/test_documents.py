@@ -154,6 +154,11 @@ def test_shards_are_even_and_keep_equal_texts(docs, texts):
         shards[t or ""].add(got[i].shard)
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert all(len(s) == 1 for s in shards.values())
+    loads = defaultdict(int)
+    for r in got.values():
+        loads[r.shard] += r["size"]
+    largest = max(sum(len((t or "").encode()) + 1 for _, t in texts if (t or "") == u) for u in {t or "" for _, t in texts})
+    assert max(loads.values()) <= max(largest, 1.1 * sum(loads.values()) / 3)
     assert sharding.least_loaded([(5, "a"), (4, "b"), (3, "c"), (3, "d")], 2) == {"a": 0, "b": 1, "c": 1, "d": 0}
 
 
@@ -173,6 +178,29 @@ def test_mix_reaches_its_targets(docs, texts):
     assert {r.doc_id: r["count"] for r in mixed} == {i: r.taken // r["size"] for i, r in got.items() if r.taken}
 
 
+def test_mix_shares_by_weight_and_reshares_what_a_source_cannot_give(spark):
+    """Weights 5, 2, 1, 5 in code point order, NULL last; targets stop at twice a source."""
+    sizes = {"B": 1000, "a": 400, "b": 3000, None: 100}
+    table = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+    got = {r.source: r.target for r in mixing.source_targets(table).collect()}
+    # 6,750 words by weight would give 2,596, 1,038, 519 and 2,596: all but "b" reach their limit.
+    assert got == pytest.approx({"B": 2000, "a": 800, "b": 3750, None: 200})
+    even = spark.createDataFrame([(s, 10_000) for s in "abcdefgh"], "source string, source_size long")
+    got = {r.source: r.target for r in mixing.source_targets(even).collect()}
+    assert got == pytest.approx({s: 20_000 if s in "adg" else w * 60_000 / 8 for s, w in zip("abcdefgh", [5, 2, 1] * 3)})
+
+
+def test_mix_ends_between_equal_rows(spark):
+    """Rows that repeat whole, or but for another column, don't overshoot the target."""
+    rows = [(1, "ten words in this text which all the rows repeat", "a", 0)] * 50
+    rows += [(i, "w " * 10, "b", i) for i in range(100, 200)] + [(2, "x " * 10, "c", i % 7) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, end long").repartition(7)
+    target = {r.source: r.target for r in mixing.mix_sources(docs).collect()}
+    taken = Counter(r.source for r in mixing.mixed_documents(docs).collect())
+    assert all(abs(10 * taken[s] - target[s]) <= 5 for s in target)
+    assert any(target[s] % 500 for s in "ac")
+
+
 def test_leaks_are_found_with_question_and_answer(spark, docs):
     rng = random.Random(8)
     items = [" ".join(f"q{rng.randrange(900)}" for _ in range(20)) + ". " + " ".join(
@@ -263,6 +291,23 @@ def test_network_learns_and_scores_any_text():
     assert all(0 <= net.score(t) <= 1 for t in (None, "", "x", "\x00" * 99, "é" * 100_000))
 
 
+def test_stages_keep_columns_of_any_name(spark, docs, labels):
+    """Filtering, mixing and sharding take repeated rows and columns named like their own."""
+    odd = docs.unionByName(docs.where("doc_id < 9"))
+    for name in ("of_doc", "of_text", "text_key", "row", "row_key", "tie", "end", "times", "kept", "g1"):
+        odd = odd.withColumn(name, F.lit("clash"))
+    bench = spark.createDataFrame([(1, "never said before anywhere at all. by anyone.")], "item_id long, text string")
+    for stage in (lambda d: decision_list.kept_documents(d, labels), near_dup.without_near_duplicates,
+                  lambda d: decontaminate.without_leaks(d, bench), mixing.mixed_documents):
+        for some in (odd, odd.limit(0)):
+            out = stage(some)
+            assert out.columns == odd.columns and out.where("doc_id is null or row <> 'clash'").count() == 0
+            assert (out.count() > 0) == (some is odd)
+    sharded = sharding.with_shards(odd)
+    assert sharded.columns == [*odd.columns, "shard"] and sharded.count() == odd.count()
+    assert sharded.where("shard not between 0 and 7").count() == 0
+
+
 @pytest.mark.parametrize("run", [
     lambda d, x: decision_list.judge_documents(d, x), lambda d, x: near_dup.near_duplicates(d),
     lambda d, x: repeated_text.cut_repeated_text(d), lambda d, x: line_runs.drop_common_lines(d),
