@@ -239,12 +239,28 @@ def stored_match_compaction(store: TableStore) -> DataFrame:
     """
     names = ["match_by_summoners", "match_result"]
     written = store.replace_all(
-        {name: stored(store, name).distinct().withColumn(merge.SLICE, merge.match_slice())
-         .repartition(merge.SLICE, F.pmod(F.xxhash64("matchId"), F.lit(8))) for name in names},
+        {name: _in_slices(stored(store, name).distinct()) for name in names},
         partition_by={name: [merge.SLICE] for name in names})
     return written["match_result"].select(*MATCH_RESULT.fieldNames())
 
 
+def _in_slices(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(merge.SLICE, merge.match_slice()).repartition(
+        merge.SLICE, F.pmod(F.xxhash64("matchId"), F.lit(8)))
+
+
+def stored_match_backfill(store: TableStore, responses: DataFrame) -> DataFrame:
+    """Fill NULLs of stored participant rows from landed documents; returns the new participant table.
+
+    Stored values never change, and no row is added or removed.  The table is
+    replaced as a whole, without repeated rows and split into slices as after a
+    compaction; readers keep the old version until the new one is committed.
+    """
+    facts = documents.participant_facts(documents.chosen_documents(responses)).dropDuplicates(merge.PARTICIPANT_KEYS)
+    filled = merge.fill_gaps(stored(store, "match_by_summoners").distinct(), facts, merge.PARTICIPANT_KEYS)
+    return store.replace("match_by_summoners", _in_slices(filled), [merge.SLICE]).select(*MATCH_BY_SUMMONERS.fieldNames())
+
+
 # Runners over a folder of stored tables --------------------------------------------
 
 def run_daily_roster_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -334,3 +350,8 @@ def run_player_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_stored_match_compaction(spark: SparkSession, folder: str) -> DataFrame:
     return stored_match_compaction(open_store(spark, folder, "stored_match_compaction"))
+
+
+def run_stored_match_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The participant table after its gaps are filled from the landed documents."""
+    return stored_match_backfill(open_store(spark, folder, "stored_match_backfill"), tables.responses(spark, folder))

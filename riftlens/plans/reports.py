@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riftlens.operators import activity, approx, ladder, matches, monitoring, ranking, roster
+from riftlens.operators import activity, approx, ladder, matches, monitoring, picks, ranking, roster
+from riftlens.session import shared_root
 from riftlens.sources import tables
 
 
@@ -141,3 +142,13 @@ def best_champions_past_rosters(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.best_champions(roster.past_cohort(
         tables.participants(spark, folder), tables.match_result(spark, folder), tables.profiles(spark, folder),
         tables.summoners(spark, folder), ranking.RANKING_COLUMNS))
+
+
+def champion_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    shared_root(spark)
+    return picks.champion_combinations(tables.participants(spark, folder))
+
+
+def champion_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    shared_root(spark)
+    return picks.champion_recommendations(tables.participants(spark, folder))

@@ -52,6 +52,17 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, keys: list[str]) -> Da
     return target.distinct().unionByName(new_rows(target, batch, keys).select(*cols))
 
 
+def fill_gaps(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+    """The target with each NULL replaced by the source's value for the same key, if it has one.
+
+    ``source`` has one row per key.  Every target row stays, and so does every value in it.
+    """
+    values = [c for c in target.columns if c not in keys]
+    known = source.select(*keys, F.struct(*values).alias("_source"))
+    return target.join(known, keys, "left").select(
+        *[c if c in keys else F.coalesce(F.col(c), F.col("_source")[c]).alias(c) for c in target.columns])
+
+
 def ladder_batch(entries: DataFrame) -> DataFrame:
     """Ladder entries as history rows: the fetch time becomes regDate (UTC wall clock)."""
     cols = [n for n, _ in LADDER_ENTRY_FIELDS]

@@ -28,6 +28,9 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("committed_at", T.StringType()),
 ])
 
+# Names the folders of parts that are split by columns, so that Spark reads several as one dataset.
+SPLIT_PART = "store_part"
+
 
 class TableStore:
     """Versioned Parquet tables under ``root`` (a folder every executor can reach)."""
@@ -78,6 +81,9 @@ class TableStore:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
+        if all(f"/{SPLIT_PART}=" in p for p in paths):
+            # The parts of a split table count as folders of one dataset.
+            return reader.option("basePath", paths[0].rsplit("/", 1)[0]).parquet(*paths).drop(SPLIT_PART)
         return reader.parquet(*paths)
 
     def attach(self, table: str, path: str) -> None:
@@ -90,8 +96,9 @@ class TableStore:
         if new:
             self._commit_all(new)
 
-    def _new_folder(self, table: str, version: int, part: int) -> str:
-        return f"{self.root}/{table}/v{version:06d}/p{part:06d}-{uuid.uuid4().hex[:12]}"
+    def _new_folder(self, table: str, version: int, part: int, split: bool = False) -> str:
+        mark = f"{SPLIT_PART}=" if split else ""
+        return f"{self.root}/{table}/v{version:06d}/{mark}p{part:06d}-{uuid.uuid4().hex[:12]}"
 
     def _write(self, df: DataFrame, path: str, partition_by: list[str] | None) -> None:
         writer = df.write.mode("errorifexists")
@@ -110,7 +117,7 @@ class TableStore:
         v, parts = self._current(table)
         v = max(v, 1)
         p = (max(n for n, _ in parts) + 1) if parts else 1
-        path = self._new_folder(table, v, p)
+        path = self._new_folder(table, v, p, bool(partition_by))
         self._write(df, path, partition_by)
         return table, v, p, path
 
@@ -128,7 +135,7 @@ class TableStore:
                 schema: T.StructType | None = None) -> DataFrame:
         """Write ``df`` as a new version of ``table``; returns it as written."""
         v = self._current(table)[0] + 1
-        path = self._new_folder(table, v, 1)
+        path = self._new_folder(table, v, 1, bool(partition_by))
         self._write(df, path, partition_by)
         self._commit(table, v, 1, path)
         return self._read_path(path, None if partition_by else (schema or df.schema))
@@ -144,8 +151,8 @@ class TableStore:
         entries, out = [], {}
         for name, df in tables.items():
             v = self._current(name)[0] + 1
-            path = self._new_folder(name, v, 1)
             parts = partition_by.get(name)
+            path = self._new_folder(name, v, 1, bool(parts))
             self._write(df, path, parts)
             entries.append((name, v, 1, path))
             out[name] = (path, None if parts else df.schema)

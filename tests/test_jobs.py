@@ -331,3 +331,16 @@ def test_quarantine_table_holds_every_invalid_document(spark, odd):
     assert {(k, t, why) for k, t, _, why in got} == bad
     landed = {tuple(r) for r in responses.where("kind = 'match'").select("key", "fetched_at", "body").collect()}
     assert {(k, t, b) for k, t, b, _ in got} <= landed
+
+
+def test_inserts_after_a_compaction(spark, sf001, scratch):
+    """Matches stored in several runs after a compaction are read together, as without one."""
+    responses = tables.responses(spark, sf001)
+    half = F.xxhash64("key") % 2 == 0
+    plain, split = (new_store(spark, f"{scratch}/{name}", sf001) for name in ("plain", "split"))
+    jobs.hourly_match_ingest(plain, responses)
+    jobs.stored_match_compaction(split)
+    added = [jobs.hourly_match_ingest(split, part).count() for part in (responses.where(half), responses.where(~half), responses)]
+    assert added[0] > 0 and added[1] > 0 and added[2] == 0
+    for name in ("match_result", "match_by_summoners"):
+        assert snapshot(split, name) == snapshot(plain, name)
