@@ -25,6 +25,8 @@ from riftlens.sources.responses import player_profiles
 Fetch = Callable[[DataFrame], DataFrame]
 
 LANDED = "landed_responses"
+# One row: the newest part of the landed responses whose matches are all stored.
+SETTLED = "settled_responses"
 LADDER = "RANKED_SOLO_5x5"
 # ``run`` names the daily run that asked; hourly runs have none.
 LANDED_SCHEMA = T.StructType([*API_RESPONSES.fields, T.StructField("attempts", T.LongType()),
@@ -49,6 +51,17 @@ def _store_matches(store: TableStore, responses: DataFrame, strict: bool = False
         F.sum("h").alias("headers_added"), F.sum("p").alias("participants_added"))
 
 
+def unsettled_responses(store: TableStore) -> DataFrame:
+    """What landed since the last hourly run that finished; earlier parts are not opened."""
+    paths = store.paths(LANDED)
+    last = store.read(SETTLED).first()["path"] if store.has(SETTLED) else None
+    if last in paths:
+        paths = paths[paths.index(last) + 1:]
+    if not paths:
+        return store.spark.createDataFrame([], LANDED_SCHEMA)
+    return store.spark.read.schema(LANDED_SCHEMA).parquet(*paths)
+
+
 def _count(name: str) -> Column:
     return F.coalesce(name, F.lit(0).cast("long")).alias(name)
 
@@ -58,19 +71,23 @@ def hourly_match_collection(store: TableStore, fetch: Fetch, strict: bool = Fals
     """Fetch and store the roster's newest matches; one row per request of this run.
 
     Matches already stored, or landed by an earlier run with status 200 or
-    404, are not requested again.  With ``strict`` an invalid document stops
-    the job before any match is stored; its response stays landed.
+    404, are not requested again.  A run reads the documents landed since the
+    last run that finished, so one that stopped after landing is completed by
+    the next.  With ``strict`` an invalid document among them stops the job
+    before any match is stored; its response stays landed.
     """
     players = roster.roster(stored(store, "summoners_puuid"), roster_size)
     lists = land(store, fetch, "match_ids", players)
-    known = store.read(LANDED, LANDED_SCHEMA).where("kind = 'match'")
+    # Of earlier answers only key and status matter; their bodies stay unread.
+    known = store.read(LANDED, LANDED_SCHEMA).where("kind = 'match'").withColumn("body", F.lit(None).cast("string"))
     plan = collection.match_fetch_plan(lists.unionByName(known), stored(store, "match_result"))
     documents = land(store, fetch, "match", plan.select("matchId"))
-    # Includes documents that an earlier, stopped run landed without storing them.
-    waiting = (store.read(LANDED, LANDED_SCHEMA).where("kind = 'match'").drop("attempts", "run")
+    newest = store.paths(LANDED)[-1]
+    waiting = (unsettled_responses(store).where("kind = 'match'").drop("attempts", "run")
                .join(stored(store, "match_result").select(F.col("matchId").alias("key")), "key", "left_anti")
                .select(*API_RESPONSES.fieldNames()))
     added = _store_matches(store, waiting, strict)
+    store.replace(SETTLED, store.spark.createDataFrame([(newest,)], "path string"))
     lists = lists.withColumn("headers_added", F.lit(None).cast("long")).withColumn(
         "participants_added", F.lit(None).cast("long"))
     return lists.unionByName(documents.join(added, "key", "left")).select(
