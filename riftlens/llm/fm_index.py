@@ -11,6 +11,10 @@ from __future__ import annotations
 import numpy as np
 
 
+# Mask k has the lowest k bits set.
+_LOWEST = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
+
+
 class PackedBits:
     """Bits in 64-bit words with a running count, for ranks in constant time."""
 
@@ -18,14 +22,13 @@ class PackedBits:
         padded = np.zeros(-(-(len(bits) + 1) // 64) * 64, np.uint8)
         padded[:len(bits)] = bits
         self.words = np.packbits(padded, bitorder="little").view(np.uint64)
-        self.before = np.zeros(len(self.words) + 1, np.int32)
+        self.before = np.zeros(len(self.words) + 1, np.int64)
         np.cumsum(np.bitwise_count(self.words), out=self.before[1:])
 
     def ones(self, at: np.ndarray) -> np.ndarray:
         """Number of set bits before each position."""
         word = at >> 6
-        low = (np.uint64(1) << (at & 63).astype(np.uint64)) - np.uint64(1)
-        return self.before[word] + np.bitwise_count(self.words[word] & low)
+        return self.before[word] + np.bitwise_count(self.words[word] & _LOWEST[at & 63])
 
 
 class FMIndex:
@@ -56,32 +59,33 @@ class FMIndex:
             ones = (last >> bit) & 1
             self.levels.append((bit, PackedBits(ones), n - int(ones.sum())))
             last = np.concatenate((last[ones == 0], last[ones == 1]))
-        self.minima = [docs[order]]
-        while 2 << (len(self.minima) - 1) <= n:
-            half, prior = 1 << (len(self.minima) - 1), self.minima[-1]
-            self.minima.append(np.minimum(prior[:-half], prior[half:]))
+        # Where each word's own occurrences begin after the last level, so that searches need not follow them.
+        every = np.arange(len(self.first) - 1)
+        self.shift = self.first[:-1] - self._descend(every, np.zeros(len(every), np.int64))
+        # Row k: the smallest document among 2^k suffixes from each on.
+        self.minima = np.empty((n.bit_length(), n), docs.dtype)
+        self.minima[0] = docs[order]
+        for k in range(1, len(self.minima)):
+            half, count = 1 << (k - 1), n - (1 << k) + 1
+            np.minimum(self.minima[k - 1, :count], self.minima[k - 1, half:half + count], out=self.minima[k, :count])
+
+    def _descend(self, word: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Follow positions of the transform through the levels, along each one's word."""
+        for bit, ones, zeros in self.levels:
+            count = ones.ones(at)
+            at = np.where(word & (1 << bit), zeros + count, at - count)
+        return at
 
     def extend(self, word: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Suffix ranges of word + match, from the ranges of the matches."""
-        start, ends = np.zeros(len(word), np.int64), np.concatenate((low, high))
-        for bit, ones, zeros in self.levels:
-            one = ((word >> bit) & 1).astype(bool)
-            counts = ones.ones(np.concatenate((start, ends))).astype(np.int64)
-            a, b = counts[:len(start)], counts[len(start):]
-            twice = np.concatenate((one, one))
-            start = np.where(one, zeros + a, start - a)
-            ends = np.where(twice, zeros + b, ends - b)
-        half = len(word)
-        return self.first[word] + ends[:half] - start, self.first[word] + ends[half:] - start
+        ends = self._descend(np.concatenate((word, word)), np.concatenate((low, high)))
+        shift = self.shift[word]
+        return shift + ends[:len(word)], shift + ends[len(word):]
 
     def earliest(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Smallest document within each non-empty suffix range."""
         level = np.frexp((high - low).astype(np.float64))[1] - 1
-        out = np.empty(len(low), self.minima[0].dtype)
-        for k in np.unique(level):
-            m = level == k
-            out[m] = np.minimum(self.minima[k][low[m]], self.minima[k][high[m] - (1 << k)])
-        return out
+        return np.minimum(self.minima[level, low], self.minima[level, high - (1 << level.astype(np.int64))])
 
     def reach_back(self, text: np.ndarray, start: np.ndarray, end: np.ndarray, doc: np.ndarray) -> np.ndarray:
         """Where each match stops that grows leftwards from ``end`` to ``start`` at most.
