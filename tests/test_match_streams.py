@@ -1,13 +1,17 @@
 """Streams of match documents give one result however their input is split; the responses are made up."""
 
+import glob
 import json
+import os
 import random
+import shutil
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from riftlens.operators import ranking, roster
-from riftlens.plans import jobs
+from riftlens.plans import jobs, streams
 from riftlens.schemas import API_RESPONSES
 from riftlens.sinks import merge
 from riftlens.sinks.store import TableStore
@@ -129,3 +133,21 @@ def test_overdue_matches(spark, scratch, sf0001):
         overdue.watch_listed_matches(store, stream)
         found.add(tuple(sorted((r.matchId, r.last_status) for r in overdue.overdue_matches(store).collect())))
     assert found == {(("a", 500), ("c", 404), ("d", None), ("late", None))}
+
+
+@pytest.mark.parametrize("name", [
+    "hourly_match_counts_stream", "match_stream_ingest", "roster_stream_ingest"])
+def test_landed_responses_may_be_one_file_or_a_folder(spark, scratch, sf001, landed, name):
+    first = min(r[4] for r in landed) - timedelta(days=1)
+    rows = [*landed, ("match_ids", "p", 200, '["never landed"]', first),
+            ("ladder", "x", 200, '{"leagueId": "l", "entries": [{"summonerId": "made up", "leaguePoints": 5}]}', first)]
+    for shape in ("file", "folder"):
+        os.mkdir(f"{scratch}/{shape}")
+        for table in jobs.STORED_TABLES:
+            os.symlink(tables.table_path(sf001, table), tables.table_path(f"{scratch}/{shape}", table))
+    spark.createDataFrame(rows, API_RESPONSES).repartition(3).write.parquet(f"{scratch}/folder/api_responses.parquet")
+    spark.createDataFrame(rows, API_RESPONSES).coalesce(1).write.parquet(f"{scratch}/one")
+    shutil.copy(*glob.glob(f"{scratch}/one/part-*"), f"{scratch}/file/api_responses.parquet")
+    got = {shape: [str([round(v, 9) if isinstance(v, float) else v for v in r])
+                   for r in rows_of(getattr(streams, name)(spark, f"{scratch}/{shape}"))] for shape in ("file", "folder")}
+    assert got["folder"] and got["file"] == got["folder"]
