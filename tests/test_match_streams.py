@@ -137,7 +137,7 @@ def test_overdue_matches(spark, scratch, sf0001):
 
 @pytest.mark.parametrize("name", [
     "hourly_match_counts_stream", "match_stream_ingest", "roster_stream_ingest", "live_champion_ranking",
-    "overdue_matches", "response_stream_dedupe"])
+    "overdue_matches", "response_stream_dedupe", "throttle_windows"])
 def test_landed_responses_may_be_one_file_or_a_folder(spark, scratch, sf001, landed, name):
     first = min(r[4] for r in landed) - timedelta(days=1)
     rows = [*landed, ("match_ids", "p", 200, '["never landed"]', first),
