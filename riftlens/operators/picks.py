@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riftlens.functions.columns import count_true
@@ -58,26 +58,55 @@ def champion_recommendations(participants: DataFrame, count: int = 5) -> DataFra
     own champion that adds most to it.  Ties go to the smaller champion id.
     Players whose champions nobody else combines with others get no rows.
 
-    The similarities are one row per pair of champions, however many players
-    there are.
+    The similarities are one value per pair of champions, however many players
+    there are.  They are sent to all players, each in one row with their
+    champions, so that nothing is sorted or shuffled per suggestion.
     """
-    pools = (distinct_rows(participants, ["championId"]).groupBy("puuid", "championId")
+    pools = (distinct_rows(participants, ["championId"]).where("puuid is not null").groupBy("puuid", "championId")
              .agg(F.log1p(F.count("*")).alias("weight")))
-    other = pools.select("puuid", F.col("championId").alias("other"), F.col("weight").alias("other_weight"))
-    dots = pools.join(other, "puuid").groupBy("championId", "other").agg(
-        F.sum(F.col("weight") * F.col("other_weight")).alias("dot")).checkpoint()
+    players = pools.groupBy("puuid").agg(
+        F.array_sort(F.collect_list(F.when(F.col("championId").isNotNull(), F.struct("championId", "weight")))).alias("pool"),
+        F.sum("weight").alias("total")).checkpoint()
+    return (players.crossJoin(F.broadcast(_similarities(players)))
+            .select("puuid", F.posexplode(_suggestions(count)).alias("place", "best"))
+            .select("puuid", (F.col("place") + 1).alias("rank"), "best.championId", "best.score", "best.because_of"))
+
+
+def _similarities(players: DataFrame) -> DataFrame:
+    """One row: ``ids``, all champions in order, and ``similar``, from each champion to its similarities in that order.
+
+    A champion has no similarity to itself (NULL).
+    """
+    dots = (players.select("pool", F.explode("pool").alias("own")).select("own", F.explode("pool").alias("other"))
+            .groupBy(F.col("own.championId").alias("championId"), F.col("other.championId").alias("other"))
+            .agg(F.sum(F.col("own.weight") * F.col("other.weight")).alias("dot")).checkpoint())
     # A champion's product with itself is its squared length.
     lengths = dots.where("championId = other").select("championId", F.sqrt("dot").alias("length"))
-    similar = (dots.where("championId <> other").join(lengths, "championId")
-               .join(lengths.select(F.col("championId").alias("other"), F.col("length").alias("other_length")), "other")
-               .select("championId", "other", (F.col("dot") / F.col("length") / F.col("other_length")).alias("similarity")))
-    added = F.col("weight") * F.col("similarity")
-    total = pools.groupBy("puuid").agg(F.sum("weight").alias("total"))
-    scored = (pools.join(similar, "championId").groupBy("puuid", "other").agg(
-        F.sum(added).alias("sum"), F.max_by("championId", F.struct(F.round(added, 9), -F.col("championId"))).alias("because_of"))
-        .join(pools.select("puuid", F.col("championId").alias("other")), ["puuid", "other"], "left_anti")
-        .join(total, "puuid")
-        .select("puuid", F.col("other").alias("championId"), F.round(F.col("sum") / F.col("total"), 9).alias("score"), "because_of"))
-    best = Window.partitionBy("puuid").orderBy(F.desc("score"), "championId")
-    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
-            .select("puuid", "rank", "championId", "score", "because_of"))
+    others = lengths.select(F.col("championId").alias("other"), F.col("length").alias("other_length"))
+    cosine = F.coalesce(F.col("dot"), F.lit(0.0)) / F.col("length") / F.col("other_length")
+    rows = (lengths.crossJoin(others).join(dots, ["championId", "other"], "left")
+            .select("championId", F.struct("other", F.when(F.col("championId") != F.col("other"), cosine).alias("value")).alias("cell"))
+            .groupBy("championId").agg(F.array_sort(F.collect_list("cell"))["value"].alias("row")))
+    return rows.agg(F.array_sort(F.collect_list("championId")).alias("ids"),
+                    F.map_from_entries(F.collect_list(F.struct("championId", "row"))).alias("similar"))
+
+
+def _suggestions(count: int) -> Column:
+    """A player's best new champions from ``pool``, ``total``, ``ids`` and ``similar``."""
+    similar = F.col("similar")
+
+    def reason(place: Column) -> Column:
+        added = F.transform("pool", lambda own: F.struct(
+            F.round(own["weight"] * F.get(similar[own["championId"]], place), 9).alias("added"), (-own["championId"]).alias("id")))
+        return -F.array_max(added)["id"]
+
+    def best(sums: Column) -> Column:
+        # Sums of own champions are NULL, as these have no similarity to themselves.
+        scored = F.filter(F.transform(sums, lambda s, place: F.struct(
+            (-F.round(s / F.col("total"), 9)).alias("order"), F.get("ids", place).alias("championId"), place.alias("place"),
+            (s > 0).alias("found"))), lambda c: c["found"])
+        return F.transform(F.slice(F.array_sort(scored), 1, count), lambda c: F.struct(
+            c["championId"].alias("championId"), (-c["order"]).alias("score"), reason(c["place"]).alias("because_of")))
+
+    return F.aggregate("pool", F.transform("ids", lambda _: F.lit(0.0)), lambda sums, own: F.zip_with(
+        sums, similar[own["championId"]], lambda s, value: s + own["weight"] * value), best)

@@ -1,6 +1,6 @@
 """Physical plans: pruned scans, a broadcast roster, no Python in the hot path."""
 
-from riftlens.operators import ranking, roster
+from riftlens.operators import picks, ranking, roster
 from riftlens.plans import champions, reports
 from riftlens.sources import tables
 
@@ -49,3 +49,11 @@ def test_filters_reach_the_scan(spark, sf001):
 def test_recent_matches_limit_before_shuffle(spark, sf001):
     plan = plan_of(reports.recent_matches_per_player(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_recommendations_shuffle_nothing_per_suggestion(spark):
+    rows = [(f"m{i}{p}", p, c) for p, pool in (("a", [1, 2]), ("b", [2, 3]), ("c", [1, 3, 4])) for i, c in enumerate(pool)]
+    found = picks.champion_recommendations(spark.createDataFrame(rows, "matchId string, puuid string, championId long"))
+    assert {(r.puuid, r.championId) for r in found.collect()} == {("a", 3), ("a", 4), ("b", 1), ("b", 4), ("c", 2)}
+    moved = [line for line in plan_of(found).splitlines() if "Exchange" in line or "Sort" in line]
+    assert moved and not [line for line in moved if "puuid" in line]
