@@ -8,10 +8,10 @@ every round computes each match's predicted result from the current ratings,
 spreads the prediction error back to the match's players, and moves each rating
 by its mean error.  The fit ends when no rating is pulled any more; step and
 momentum follow from bounds on the curvature, which guarantee that.  Ratings stay distributed (one row per player); each round is a
-few joins and aggregations; the participant rows are kept clustered by player
-and by match, so a round shuffles only the ratings, the rated rows and the
-gradients, never the stored games.  Ratings are checkpointed to the shared
-folder after every round.
+few joins and aggregations; the games are kept clustered by player and by match
+under short numbers, so a round shuffles only two numbers per participant row
+each way, never ids or stored games.  Ratings are checkpointed to the shared folder
+after every round.
 """
 
 from __future__ import annotations
@@ -68,30 +68,52 @@ def fit_ratings(games: DataFrame, l2: float = L2, tolerance: float = TOLERANCE)
     step = 1 / (STEEPEST + l2)
     slow = (l2 * step) ** 0.5
     momentum = (1 - slow) / (1 + slow)
+    players, matches = _numbered(games)
     # The games are kept twice, clustered by player and by match, so each round
-    # only shuffles the rated rows (to their match) and the gradients (to their
-    # player); ratings stay clustered by player from round to round.
-    by_player = games.repartition("puuid").persist()
-    by_match = games.repartition("matchId").persist()
-    state = (by_player.select("puuid").distinct()
-             .select("puuid", F.lit(0.0).alias("rating"), F.lit(0.0).alias("ahead"), F.lit(0.0).alias("pull"))
-             .repartition("puuid").checkpoint())
+    # only shuffles shares of the strength gap (to their match) and errors (to
+    # their player); ratings stay clustered by player from round to round.
+    by_match = matches.persist()
+    size = F.when(F.col("p.side") > 0, F.col("first")).otherwise(F.col("second"))
+    by_player = (matches.select("match", "first", "second", F.explode("line_up").alias("p"))
+                 .select("p.player", "match", (F.col("p.side") / size).alias("share")).repartition("player").persist())
+    state = (players.select("player").join(by_player.groupBy("player").agg(F.count("*").alias("games")), "player", "left")
+             .select("player", "games", F.lit(0.0).alias("rating"), F.lit(0.0).alias("ahead"), F.lit(0.0).alias("pull"))
+             .repartition("player").checkpoint())
     largest, done = float("inf"), 0
     while largest is not None and largest >= tolerance:
-        err = _match_errors(by_player, state.select("puuid", F.col("ahead").alias("rating")))
-        grads = (by_match.join(err, "matchId").groupBy("puuid")
-                 .agg(F.avg(F.col("side") * F.col("err")).alias("g")))
-        pull = F.coalesce(F.col("g"), F.lit(0.0)) - l2 * F.col("ahead")
+        gaps = (by_player.join(state.select("player", "ahead"), "player").groupBy("match")
+                .agg(F.sum(F.col("share") * F.col("ahead")).alias("gap")))
+        error = F.col("won") - F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("gap")))
+        errors = (by_match.join(gaps, "match").select(F.explode("line_up").alias("p"), error.alias("error"))
+                  .groupBy("p.player").agg(F.sum(F.col("p.side") * F.col("error")).alias("errors")))
+        pull = F.coalesce(F.col("errors") / F.col("games"), F.lit(0.0)) - l2 * F.col("ahead")
         moved = F.col("ahead") + step * F.col("pull")
-        state = (state.drop("pull").join(grads, "puuid", "left").withColumn("pull", pull)
-                 .select("puuid", moved.alias("rating"),
+        state = (state.drop("pull").join(errors, "player", "left").withColumn("pull", pull)
+                 .select("player", "games", moved.alias("rating"),
                          (moved + momentum * (moved - F.col("rating"))).alias("ahead"), "pull").checkpoint())
         done += 1
         if done % TEST_EVERY == 0:
             largest = state.agg(F.max(F.abs("pull"))).first()[0]
     for c in (by_player, by_match):
         c.unpersist()
-    return state.select("puuid", "rating")
+    return players.join(state, "player").select("puuid", "rating")
+
+
+def _numbered(games: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Players as (puuid, player) and decided matches with players on both sides, all under short numbers.
+
+    A match has its ``line_up`` of (player, side), the sizes of both sides and
+    whether the first one ``won``.  Numbers are checkpointed, as another
+    run would give others.
+    """
+    known = games.where("puuid is not null")
+    players = known.select("puuid").distinct().withColumn("player", F.monotonically_increasing_id()).checkpoint()
+    matches = (known.join(players, "puuid").groupBy("matchId").agg(
+        F.collect_list(F.struct("player", "side")).alias("line_up"), F.count_if(F.col("side") > 0).alias("first"),
+        F.count_if(F.col("side") < 0).alias("second"), F.max(F.when(F.col("side") > 0, F.col("won"))).alias("won"))
+        .where("first > 0 and second > 0 and won is not null").drop("matchId")
+        .withColumn("match", F.monotonically_increasing_id()).repartition("match").checkpoint())
+    return players, matches
 
 
 def player_skill_ratings(participants: DataFrame) -> DataFrame:

@@ -302,3 +302,15 @@ def test_daily_players_near_exact_counts(spark, sf001):
             players.setdefault(days[r.matchId], set()).add(r.puuid)
     assert {d: g for d, (g, _) in got.items()} == {d: len(m) for d, m in matches.items()}
     assert all(abs(p - len(players[d])) <= 0.05 * len(players[d]) + 1 for d, (_, p) in got.items())
+
+
+def test_rating_rounds_shuffle_only_numbers(spark):
+    rows = [(f"m{m}", f"{side}{p}", 100 + 100 * (side == "b"), (m % 3 == 0) == (side == "b"))
+            for m in range(6) for side in "ab" for p in range(m % 2, 5)]
+    games = rating.team_games(spark.createDataFrame(rows, "matchId string, puuid string, teamId long, win boolean"))
+    players, matches = rating._numbered(games)
+    assert players.count() == 10 and players.select("player").distinct().count() == 10
+    got = {(len(m.line_up), m.first, m.second, m.won) for m in matches.collect()}
+    assert got == {(10, 5, 5, 0.0), (10, 5, 5, 1.0), (8, 4, 4, 0.0), (8, 4, 4, 1.0)}
+    assert dict(matches.dtypes)["line_up"] == "array<struct<player:bigint,side:double>>"
+    assert "puuid" not in matches.columns and "matchId" not in matches.columns
