@@ -72,7 +72,7 @@ def fit_ratings(games: DataFrame, l2: float = L2, tolerance: float = TOLERANCE)
     # The games are kept twice, clustered by player and by match, so each round
     # only shuffles shares of the strength gap (to their match) and errors (to
     # their player); ratings stay clustered by player from round to round.
-    by_match = matches.persist()
+    by_match = matches.repartition("match").persist()
     size = F.when(F.col("p.side") > 0, F.col("first")).otherwise(F.col("second"))
     by_player = (matches.select("match", "first", "second", F.explode("line_up").alias("p"))
                  .select("p.player", "match", (F.col("p.side") / size).alias("share")).repartition("player").persist())
@@ -112,7 +112,7 @@ def _numbered(games: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.collect_list(F.struct("player", "side")).alias("line_up"), F.count_if(F.col("side") > 0).alias("first"),
         F.count_if(F.col("side") < 0).alias("second"), F.max(F.when(F.col("side") > 0, F.col("won"))).alias("won"))
         .where("first > 0 and second > 0 and won is not null").drop("matchId")
-        .withColumn("match", F.monotonically_increasing_id()).repartition("match").checkpoint())
+        .withColumn("match", F.monotonically_increasing_id()).checkpoint())
     return players, matches
 
 
